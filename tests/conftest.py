@@ -23,7 +23,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[8]", app_name="trialscope-tests", shuffle_partitions=8,
-                            extra={"spark.ui.enabled": "false", "spark.driver.memory": "8g"})
+                            extra={"spark.ui.enabled": "false", "spark.driver.memory": "8g",
+                                   "spark.ui.showConsoleProgress": "false"})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trialscope-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
