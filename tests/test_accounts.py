@@ -95,3 +95,16 @@ def test_time_to_pay_quartiles_within_rank_error(spark, request, folder):
             target = q * n
             slack = max(1.0, 0.01 * n)
             assert lo - slack <= target <= hi + slack, (r.country, q, got)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_event_reach_within_error(spark, request, folder):
+    from trialscope.plans import funnel
+    root = request.getfixturevalue(folder)
+    exact = {(m, n): (e, c) for m, n, e, c in duck(root).sql(funnel.EVENT_REACH_EXACT_SQL).fetchall()}
+    got = {(r.event_month, r.event_name): (r.events, r.companies)
+           for r in funnel.event_reach_approx(spark, root).collect()}
+    assert set(got) == set(exact)
+    close = sum(abs(got[k][1] - exact[k][1]) <= 0.05 * exact[k][1] for k in exact)
+    assert all(got[k][0] == exact[k][0] for k in exact)
+    assert close >= 0.95 * len(exact)
