@@ -1,0 +1 @@
+"""Analytical jobs, each ``job(spark, source, **params) -> DataFrame``."""

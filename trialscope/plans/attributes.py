@@ -318,7 +318,7 @@ def onboarding_finish_inferred(spark: SparkSession, source: "str | Tables", *,
 
     def attach(left: DataFrame, right: DataFrame) -> DataFrame:
         r = right.withColumnRenamed("id_company", "_rid")
-        return left.join(r, left.id_company.eqNullSafe(r._rid), "left").drop("_rid")
+        return left.join(r, left.id_company.eqNullSafe(r["_rid"]), "left").drop("_rid")
 
     out = attach(attach(attach(ids, fin), pql), adj)
     finish_any = F.coalesce("finish_date", "first_pql_date", "purchase_date")
@@ -468,7 +468,7 @@ def registration_platform(spark: SparkSession, source: "str | Tables", *,
             .filter(F.col("_p").isNotNull()))
     su = t.sign_ups
     kept = su.filter((su.id_product == product_id) & (su.event_type == event_type)).select("id_company")
-    out = kept.join(regs, kept.id_company == regs._rc, "left")
+    out = kept.join(regs, kept.id_company == regs["_rc"], "left")
     return out.select("id_company", F.coalesce("_p", F.lit("web")).alias("platform"))
 
 
@@ -521,7 +521,7 @@ def last_sales_contact(spark: SparkSession, source: "str | Tables", *,
     win = demo_window(spark, t, product_id=product_id).select(
         F.col("id_company").alias("_wc"), F.to_date("demo_start").cast("timestamp_ntz").alias("_from"),
         F.col("demo_end_adj").cast("timestamp_ntz").alias("_to"))
-    cond = (sa.id_company == win._wc) & (sa.fecha >= win._from) & (sa.fecha <= win._to)
+    cond = (sa.id_company == win["_wc"]) & (sa.fecha >= win["_from"]) & (sa.fecha <= win["_to"])
     rows = sa.join(win, cond, "inner")
     first = first_per_key(rows, ["id_company"], [F.col("fecha").desc_nulls_last(),
                                                  F.col("detalle_gestion").asc_nulls_last(),

@@ -65,12 +65,17 @@ class EventTable:
         done = self.applied_batches()
         return done[-1] if done else None
 
-    def merge(self, clean_batch: DataFrame) -> None:
-        """Upsert clean rows by key into the date-partitioned table."""
-        batch = clean_batch.withColumn("event_date", F.to_date("event_time"))
+    def merge(self, clean_batch: DataFrame) -> list[_dt.date]:
+        """Upsert clean rows by key into the date-partitioned table; return the event dates touched."""
+        if not checkpoint_dir(self.spark):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before merging")
+        # The batch is read twice (touched dates, then the merge): materialise it once.
+        batch = clean_batch.withColumn("event_date", F.to_date("event_time")).checkpoint(eager=True)
+        # The touched dates are few (a load day carries events up to a few weeks old).
+        touched = [r.event_date for r in batch.select("event_date").distinct().collect()]
+        if not touched:
+            return touched
         if self.exists():
-            # The touched dates are few (a load day carries events up to a few weeks old).
-            touched = [r.event_date for r in batch.select("event_date").distinct().collect()]
             existing = self.spark.read.parquet(self.data).filter(F.col("event_date").isin(touched))
             both = existing.select(*CLEAN_EVENT_COLUMNS, "event_date").unionByName(batch)
         else:
@@ -78,12 +83,11 @@ class EventTable:
         merged = (both.groupBy(*EVENT_KEY, "event_date")
                   .agg(F.min("first_loaded_at").alias("first_loaded_at"),
                        F.array_sort(F.array_distinct(F.flatten(F.collect_list("streams")))).alias("streams")))
-        if not checkpoint_dir(self.spark):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before merging")
         merged = merged.checkpoint(eager=True)
         (merged.repartitionByRange("event_date", "id_company").sortWithinPartitions("event_date", "id_company")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date").parquet(self.data))
+        return touched
 
     def record(self, load_dates: list[_dt.date]) -> None:
         rows = [(d,) for d in load_dates]
