@@ -71,3 +71,22 @@ def test_streams_sorted_and_first_load_kept(spark):
     assert len(out) == 1
     assert out[0].event_name == "ac-x" and out[0].streams == ["ac", "pql"]
     assert out[0].first_loaded_at == dt.datetime(2025, 1, 2)
+
+
+def test_plan_passes_packs_consecutive_days_by_rows():
+    days = [dt.date(2025, 1, d) for d in range(1, 7)]
+    counts = dict(zip(days, [5, 5, 20, 1, 1, 1]))
+    passes = incremental.plan_passes(counts, max_rows_per_pass=10, max_days_per_pass=2)
+    assert passes == [days[0:2], days[2:3], days[3:5], days[5:6]]
+    assert [d for p in passes for d in p] == days
+    assert incremental.plan_passes({}, 10, 2) == []
+
+
+def test_incremental_merge_in_many_small_passes(spark, odd):
+    root = tempfile.mkdtemp(prefix="merge-small-")
+    expected = _rows(ingest.event_ingest(spark, odd))
+    raw = spark.read.parquet(f"{odd}/product_events.parquet")
+    total = raw.count()
+    table = incremental.run_incremental_merge(spark, odd, root, max_rows_per_pass=total // 5 + 1)
+    assert _rows(table.read()) == expected
+    assert table.applied_batches() == incremental.load_dates(raw)

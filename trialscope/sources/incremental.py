@@ -16,8 +16,11 @@ by key into the clean table, which is partitioned by event date:
   restart resumes after the last logged date. Rows of a batch that fail
   validation go to a quarantine table partitioned by load date.
 
-Several pending daily batches may be merged in one pass (``max_days_per_pass``);
-because the merge is associative this equals applying them one by one.
+Several pending daily batches may be merged in one pass; because the merge is
+associative this equals applying them one by one. Passes are sized by volume:
+consecutive load days are packed until a pass holds ``max_rows_per_pass`` raw
+rows (and at most ``max_days_per_pass`` days), so a backfill of a small history
+runs in few passes while a large daily load is still merged on its own.
 """
 
 from __future__ import annotations
@@ -105,6 +108,33 @@ def load_dates(raw: DataFrame) -> list[_dt.date]:
     return sorted(r.d for r in raw.select(F.to_date("loaded_at").alias("d")).distinct().collect())
 
 
+def rows_per_load_date(raw: DataFrame) -> dict[_dt.date, int]:
+    """Raw row count of every load date (one small row per day, partial counts combined map-side)."""
+    counts = raw.groupBy(F.to_date("loaded_at").alias("d")).agg(F.count(F.lit(1)).alias("n")).collect()
+    return {r.d: r.n for r in counts if r.d is not None}
+
+
+def plan_passes(day_rows: dict[_dt.date, int], max_rows_per_pass: int,
+                max_days_per_pass: int) -> list[list[_dt.date]]:
+    """Pack consecutive load dates into passes of at most ``max_rows_per_pass`` rows and ``max_days_per_pass`` days.
+
+    A single day larger than the row bound forms a pass of its own.
+    """
+    passes: list[list[_dt.date]] = []
+    current: list[_dt.date] = []
+    rows = 0
+    for day in sorted(day_rows):
+        n = day_rows[day]
+        if current and (rows + n > max_rows_per_pass or len(current) >= max_days_per_pass):
+            passes.append(current)
+            current, rows = [], 0
+        current.append(day)
+        rows += n
+    if current:
+        passes.append(current)
+    return passes
+
+
 def apply_batches(spark: SparkSession, raw: DataFrame, table: EventTable, dates: list[_dt.date]) -> None:
     """Clean and merge the raw rows loaded on ``dates`` as one pass, then log those dates."""
     if not dates:
@@ -121,15 +151,17 @@ def apply_batches(spark: SparkSession, raw: DataFrame, table: EventTable, dates:
 
 
 def run_incremental_merge(spark: SparkSession, source: "str | Tables", table_root: str, *,
-                          through: _dt.date | None = None, max_days_per_pass: int = 31) -> EventTable:
+                          through: _dt.date | None = None, max_days_per_pass: int = 366,
+                          max_rows_per_pass: int = 50_000_000) -> EventTable:
     """Apply every pending daily batch (after the last logged one, up to ``through``) in date order."""
     t = as_tables(spark, source)
     raw = t.product_events
     table = EventTable(spark, table_root)
     last = table.last_batch()
-    pending = [d for d in load_dates(raw) if (last is None or d > last) and (through is None or d <= through)]
-    for i in range(0, len(pending), max_days_per_pass):
-        apply_batches(spark, raw, table, pending[i:i + max_days_per_pass])
+    pending = {d: n for d, n in rows_per_load_date(raw).items()
+               if (last is None or d > last) and (through is None or d <= through)}
+    for dates in plan_passes(pending, max_rows_per_pass, max_days_per_pass):
+        apply_batches(spark, raw, table, dates)
     return table
 
 
@@ -143,8 +175,9 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def event_incremental_merge(spark: SparkSession, source: "str | Tables", *, table_root: str | None = None,
-                            max_days_per_pass: int = 31) -> DataFrame:
+                            max_days_per_pass: int = 366, max_rows_per_pass: int = 50_000_000) -> DataFrame:
     """Build the clean event table by merging every daily load batch in order; return the table."""
     root = table_root or run_folder(spark, "event_merge")
-    table = run_incremental_merge(spark, source, root, max_days_per_pass=max_days_per_pass)
+    table = run_incremental_merge(spark, source, root, max_days_per_pass=max_days_per_pass,
+                                  max_rows_per_pass=max_rows_per_pass)
     return table.read()

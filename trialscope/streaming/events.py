@@ -28,10 +28,24 @@ from trialscope.sources.ingest import clean_events_of, quarantined_events_of
 from trialscope.sources.tables import SCHEMAS
 
 
-def read_event_stream(spark: SparkSession, landing: str, *, max_files_per_trigger: int = 31) -> DataFrame:
-    """Raw product-event files of a landing folder as a stream (fixed schema)."""
-    return (spark.readStream.schema(SCHEMAS["product_events"])
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
+# Default micro-batch size: about 1 GiB of compressed Parquet per trigger.
+DEFAULT_MAX_BYTES_PER_TRIGGER = 1 << 30
+
+
+def read_event_stream(spark: SparkSession, landing: str, *, max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = DEFAULT_MAX_BYTES_PER_TRIGGER) -> DataFrame:
+    """Raw product-event files of a landing folder as a stream (fixed schema).
+
+    Micro-batches are sized by bytes, so a backfill of many small daily files
+    is taken in few batches while a large load is still split. A file count
+    bound may be given instead (``max_files_per_trigger``).
+    """
+    reader = spark.readStream.schema(SCHEMAS["product_events"])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    return reader.parquet(landing)
 
 
 def _raw_columns(df: DataFrame) -> DataFrame:
@@ -70,20 +84,26 @@ class CleanEventSink:
 
 
 def start_clean_event_stream(spark: SparkSession, landing: str, root: str, *, with_daily: bool = False,
-                             max_files_per_trigger: int = 31, available_now: bool = True) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None,
+                             max_bytes_per_trigger: int | None = DEFAULT_MAX_BYTES_PER_TRIGGER,
+                             available_now: bool = True) -> StreamingQuery:
     """Start the ingestion stream; progress is checkpointed under ``root`` so a restart resumes."""
     sink = CleanEventSink(spark, root, with_daily=with_daily)
-    writer = (read_event_stream(spark, landing, max_files_per_trigger=max_files_per_trigger).writeStream
+    stream = read_event_stream(spark, landing, max_files_per_trigger=max_files_per_trigger,
+                               max_bytes_per_trigger=max_bytes_per_trigger)
+    writer = (stream.writeStream
               .foreachBatch(sink).option("checkpointLocation", os.path.join(root, "_stream_checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def run_clean_event_stream(spark: SparkSession, landing: str, root: str, *, with_daily: bool = False,
-                           max_files_per_trigger: int = 31) -> EventTable:
+                           max_files_per_trigger: int | None = None,
+                           max_bytes_per_trigger: int | None = DEFAULT_MAX_BYTES_PER_TRIGGER) -> EventTable:
     """Process everything in the landing folder (available-now trigger) and wait for it."""
     query = start_clean_event_stream(spark, landing, root, with_daily=with_daily,
-                                     max_files_per_trigger=max_files_per_trigger)
+                                     max_files_per_trigger=max_files_per_trigger,
+                                     max_bytes_per_trigger=max_bytes_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
