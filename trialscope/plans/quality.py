@@ -144,20 +144,20 @@ def qa_event_coverage(spark: SparkSession, source: "str | Tables", *, product_id
                       events: Sequence[str] = vocab.QA_EVENTS, correction: float = 0.96) -> DataFrame:
     """Per tracked event: signed-up companies that fired it, and their percent of a corrected total.
 
-    The universe total is a one-row aggregate placed beside every event row
-    by a broadcast cross join (one row, so it never grows).
+    The universe total is a one-row aggregate used as a scalar subquery: Spark
+    computes it once and inlines the value, so no join is planned for it.
     """
     t = as_tables(spark, source)
     su = t.sign_ups
     universe = (su.filter((su.id_product == product_id) & su.id_date_registration.between(key_from, key_to)
                           & su.app_version.isin(list(countries)))
                 .select("id_company").filter(F.col("id_company").isNotNull()).distinct())
-    total = universe.agg(F.count(F.lit(1)).alias("total_universe"))
+    total = universe.agg(F.count(F.lit(1))).scalar()
     fired = (_migrated_rows(t, None, events).join(universe, "id_company", "left_semi")
              .groupBy("event_name").agg(F.count_distinct("id_company").alias("companies_found")))
     pct = F.round(F.lit(100.0) * F.col("companies_found")
                   / F.nullif(F.col("total_universe") * F.lit(correction), F.lit(0.0)), 2)
-    return (fired.crossJoin(F.broadcast(total))
+    return (fired.withColumn("total_universe", total)
             .select("event_name", "total_universe", "companies_found", pct.alias("pct")))
 
 
