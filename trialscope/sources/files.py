@@ -24,15 +24,14 @@ def read_behaviour_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
-def write_delimited(df: DataFrame, path: str, *, single_file: bool = True, sep: str = ",",
+def write_delimited(df: DataFrame, path: str, *, single_file: bool = False, sep: str = ",",
                     mode: str = "overwrite") -> None:
     """Write a DataFrame as header-delimited text.
 
-    With ``single_file`` the rows are moved to one writer task by a final
-    shuffle (``repartition(1)``): every upstream stage still runs in parallel,
-    only the file write is serial, and the folder holds exactly one part file.
-    Without it each task writes its own part file (the scalable default for
-    large exports).
+    By default each task writes its own part file (every part has the header),
+    which scales with the data. ``single_file`` moves all rows to one writer
+    task by a final shuffle (``repartition(1)``) so the folder holds exactly
+    one part file; use it only for exports known to be small.
     """
     out = df.repartition(1) if single_file else df
     (out.write.mode(mode).option("header", True).option("sep", sep)
