@@ -97,3 +97,11 @@ def test_propensity_scores_new_companies(spark, sf001):
     assert out.count() > 0
     assert out.filter(F.col("sign_up_date") < F.lit(dt.date(2025, 7, 1))).count() == 0
     assert _unique(out, ["id_company"])
+
+
+def test_behaviour_restricted_to_a_company_table(spark, odd):
+    full = attribution.user_behaviour_icp(spark, odd, start=dt.date(2024, 1, 1))
+    ids = full.select("id_company").distinct().orderBy("id_company").limit(3)
+    cohort = attribution.user_behaviour_icp(spark, odd, start=dt.date(2024, 1, 1), company_ids=ids)
+    expected = full.join(ids, "id_company", "left_semi")
+    assert sorted(map(tuple, cohort.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)

@@ -217,25 +217,46 @@ def user_attribution_icp(spark: SparkSession, source: "str | Tables", *, profile
             .select(*ATTRIBUTION_COLUMNS, "channel_category", "icp_profile"))
 
 
+def restrict_to_companies(rows: DataFrame, company_ids: "DataFrame | Sequence[int]") -> DataFrame:
+    """Keep the rows of the given companies: a DataFrame with ``id_company`` (semi join) or a short id list."""
+    if isinstance(company_ids, DataFrame):
+        return rows.join(company_ids.select("id_company"), "id_company", "left_semi")
+    return rows.filter(F.col("id_company").isin(list(company_ids)))
+
+
 def _with_features(spark: SparkSession, source: "str | Tables", rows: DataFrame, start_col: Column,
-                   company_ids: Sequence[int] | None) -> DataFrame:
+                   company_ids: "DataFrame | Sequence[int] | None") -> DataFrame:
+    """Each row with its feature events dated from ``start_col`` to the adjusted demo end (or one null event).
+
+    The same result as a left range join of rows to events, planned for a
+    skewed event table: the range join runs as an inner join driven by the
+    events, where adaptive execution can split the partition of a company
+    with a very large history (a left outer join can split only its left
+    side). Only the in-window matches, a few weeks per company, are then
+    left-joined to the rows.
+    """
     t = as_tables(spark, source)
     if company_ids is not None:
-        rows = rows.filter(F.col("id_company").isin(list(company_ids)))
+        rows = restrict_to_companies(rows, company_ids)
+    keys = ["id_company", "id_product"]
     feats = feature_event_rows(t)
-    cond = ((rows.id_company == feats["_fc"]) & (feats.event_date >= start_col)
-            & (feats.event_date <= F.to_date(rows.demo_end_adj)))
-    return rows.join(feats, cond, "left").drop("_fc")
+    win = rows.select(*keys, start_col.alias("_from"), F.to_date("demo_end_adj").alias("_to"))
+    hits = (feats.join(win, (feats["_fc"] == win.id_company) & (feats.event_date >= win["_from"])
+                       & (feats.event_date <= win["_to"]), "inner")
+            .select(*keys, "event_name", "event_time", "event_date"))
+    return rows.join(hits, keys, "left").select(*rows.columns, "event_name", "event_time", "event_date")
 
 
-def user_behaviour(spark: SparkSession, source: "str | Tables", *, company_ids: Sequence[int] | None = None,
+def user_behaviour(spark: SparkSession, source: "str | Tables", *,
+                   company_ids: "DataFrame | Sequence[int] | None" = None,
                    **params) -> DataFrame:
     """Attribution rows with their feature events from onboarding finish to the adjusted demo end."""
     rows = user_attribution(spark, source, **params)
     return _with_features(spark, source, rows, F.col("onb_finished_date"), company_ids)
 
 
-def user_behaviour_icp(spark: SparkSession, source: "str | Tables", *, company_ids: Sequence[int] | None = None,
+def user_behaviour_icp(spark: SparkSession, source: "str | Tables", *,
+                       company_ids: "DataFrame | Sequence[int] | None" = None,
                        **params) -> DataFrame:
     """ICP attribution rows with their feature events from the demo start to the adjusted demo end."""
     rows = user_attribution_icp(spark, source, **params)
