@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialscope.session import checkpoint_dir
+from trialscope.session import materialize
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -40,10 +40,10 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(out)
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.cache()
+def _differs(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two distinct edge sets differ: one full outer join on the edge, stopping at the first mismatch."""
+    joined = a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)), ["u", "v"], "full_outer")
+    return joined.filter(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() > 0
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -53,12 +53,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     non-null). Returns ``node, component`` for every distinct node; a node
     without edges is its own component.
     """
-    e = _cut(_canonical(edges))
+    e = materialize(_canonical(edges))
     for _ in range(max_rounds):
-        nxt = _cut(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        nxt = materialize(_small_star(_large_star(e)))
+        changed = _differs(e, nxt)
         e = nxt
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError("connected components did not converge")

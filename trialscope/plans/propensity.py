@@ -27,6 +27,7 @@ from trialscope import vocab
 from trialscope.functions import channel_group, in_list, parse_date_key
 from trialscope.operators.ranking import first_per_key
 from trialscope.plans.attributes import registration_device
+from trialscope.session import materialize
 from trialscope.sources.ingest import companies_current, event_ingest
 from trialscope.sources.tables import Tables, as_tables
 
@@ -106,7 +107,7 @@ def conversion_propensity(spark: SparkSession, source: "str | Tables", *, cutoff
                           product_id: int = vocab.ACCOUNTING_PRODUCT, window_days: int = 14) -> DataFrame:
     """Paying propensity of each company that signed up from ``cutoff`` on, learned from earlier ones."""
     feats = propensity_features(spark, source, product_id=product_id, window_days=window_days)
-    feats = feats.checkpoint(eager=True)
+    feats = materialize(feats)
     past = feats.filter(F.col("sign_up_date") < F.lit(cutoff))
     new = feats.filter(F.col("sign_up_date") >= F.lit(cutoff))
     model = fit_propensity(past)

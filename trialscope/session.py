@@ -8,7 +8,7 @@ events) and a reliable checkpoint folder on shared storage for lineage cuts.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that make results and plans independent of the machine they run on.
 JOB_SETTINGS = {
@@ -58,3 +58,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir()
     return None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several readers and cut its lineage.
+
+    Written as a reliable checkpoint when a shared checkpoint folder is
+    configured (survives the loss of an executor); otherwise cached.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist()
