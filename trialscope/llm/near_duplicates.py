@@ -3,10 +3,11 @@
 A document is the set of its word shingles. Sets are ordered by one hash, and runs
 of neighbouring retained values are the keys of inverted lists. Documents with
 equal sets are one class with one representative, so groups of copies cost a row
-each. Every list first links its members to one of them; a list is looked at again
-only where members are still apart, and there a pair must pass the estimate from
-the sketch of its union before it leaves the join. Links are confirmed on the full
-sets, and linked documents form components.
+each. Every list is first measured against its most central member. That joins
+most of a group, and because set distance is a metric, the distances to the centre
+rule out most of what is left: only members still apart are compared, first by the
+sketch of their union and then on the full sets, inside the join. Linked documents
+form components.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.llm.words import run_hashes, word_hashes
@@ -33,8 +34,9 @@ RUNS = 64        # keys of a long document
 SHORT = 50       # sets up to this size also get exact keys
 LONG = 40        # sets from this size on get runs
 SKETCH = 96      # retained values by which a pair is estimated
-# A pair at the limit falls below this share of common retained values about once in 10,000 times.
-ESTIMATE_PERCENT = 64
+LIKELY = 0.72    # share of common retained values; a pair at the limit has 0.89 on average and less than this once in a million
+RELATED = 0.35   # the same for pairs whose distance is worth knowing
+NEAR = 0.3       # members further than this from the centre also meet in the single lists
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -83,26 +85,64 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc", "text").mapInArrow(sets, "doc long, set array<long>")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar: by size, by sketch, and then on the full sets."""
-    sketches = sets.select("doc", F.size("set").alias("n"), F.slice("set", 1, SKETCH).alias("sketch"))
-    likely = (pairs.join(sketches.select(*(F.col(c).alias(f"{c}_a") for c in sketches.columns)), F.col("a") == F.col("doc_a"))
-              .join(sketches.select(*(F.col(c).alias(f"{c}_b") for c in sketches.columns)),
-                    (F.col("b") == F.col("doc_b")) & _likely("a", "b", percent))
-              .select("a", "b"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return (likely.join(sets.select(F.col("doc").alias("a"), F.col("set").alias("set_a")), "a")
-            .join(sets.select(F.col("doc").alias("b"), F.col("set").alias("set_b")), "b")
-            .filter(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common))
-            .select("a", "b"))
+def _estimated(a: str, b: str, share: float) -> Column:
+    """Whether two sets have enough retained values in common."""
+    one, two = F.slice(a, 1, SKETCH), F.slice(b, 1, SKETCH)
+    return F.size(F.array_intersect(one, two)) >= share * F.least(F.size(one), F.size(two))
 
 
-def _likely(a: str, b: str, percent: int):
-    """Sizes allow the similarity, and the common retained values suggest it."""
-    n_a, n_b, sketch_a, sketch_b = F.col(f"n_{a}"), F.col(f"n_{b}"), F.col(f"sketch_{a}"), F.col(f"sketch_{b}")
-    return ((100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
-            & (100 * F.size(F.array_intersect(sketch_a, sketch_b))
-               >= ESTIMATE_PERCENT * percent / PERCENT * F.least(F.size(sketch_a), F.size(sketch_b))))
+def _distance(a: str, b: str) -> Column:
+    """Jaccard distance of two sets."""
+    common = F.size(F.array_intersect(a, b))
+    return 1 - common / (F.size(a) + F.size(b) - common)
+
+
+def _similar(a: str, b: str, percent: int) -> Column:
+    common = F.size(F.array_intersect(a, b))
+    return 100 * common >= percent * (F.size(a) + F.size(b) - common)
+
+
+def _measured(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b, distance, linked`` for the related ones among the pairs ``a, b``."""
+    sketches = sets.select("doc", F.slice("set", 1, SKETCH).alias("sketch"))
+    side = lambda table, name: table.select(F.col("doc").alias(name), F.col(table.columns[1]).alias(f"set_{name}"))
+    related = (pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b")
+               .filter(_estimated("set_a", "set_b", RELATED)).select("a", "b"))
+    return (related.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
+            .select("a", "b", _distance("set_a", "set_b").alias("distance"), _similar("set_a", "set_b", percent).alias("linked")))
+
+
+def _components(docs: DataFrame, links: DataFrame) -> DataFrame:
+    found = connected_components(docs.select(F.col("doc").alias("node")), links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    return found.withColumnRenamed("node", "doc")
+
+
+def _left_links(members: DataFrame, measured: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of one list that the distances to its centre leave open.
+
+    Two similar documents differ by at most ``limit`` in their distance to any
+    third. So each such pair is either near the centre, where all its members meet
+    once, or far from it, where they meet in each list they share.
+    """
+    limit = 1 - percent / 100 + 1e-9
+    centres = groups.select(F.col("doc").alias("centre"), F.col("component").alias("joined"))
+    rows = (members.join(measured.select(F.col("a").alias("centre"), F.col("b").alias("doc"), "distance"), ["centre", "doc"], "left")
+            .withColumn("distance", F.when(F.col("doc") == F.col("centre"), 0.0).otherwise(F.col("distance")))
+            .join(groups, "doc").join(centres, "centre"))
+    near = rows.filter(F.col("distance") <= NEAR + limit).select(F.lit(True).alias("near"), F.col("centre").alias("block"), "doc", "distance", "component", "joined")
+    far = rows.filter(F.col("distance").isNull() | (F.col("distance") > NEAR)).select(F.lit(False), "key", "doc", "distance", "component", "joined")
+    met = near.union(far).distinct()
+    open_blocks = (met.groupBy("near", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .filter(F.col("low") != F.col("high")).select("near", "block"))
+    met = materialize(met.join(open_blocks, ["near", "block"])).join(sets, "doc")
+    a = met.filter(F.col("component") != F.col("joined")).select("near", "block", *(F.col(c).alias(f"{c}_a") for c in ("doc", "distance", "component", "set")))
+    b = met.select("near", "block", "joined", *(F.col(c).alias(f"{c}_b") for c in ("doc", "distance", "component", "set")))
+    apart = ((F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("joined")) | (F.col("doc_a") < F.col("doc_b")))
+             & (F.coalesce(F.abs(F.col("distance_a") - F.col("distance_b")), F.lit(0.0)) <= limit)
+             & (100 * F.least(F.size("set_a"), F.size("set_b")) >= percent * F.greatest(F.size("set_a"), F.size("set_b"))))
+    return (a.join(b, (a["near"] == b["near"]) & (a["block"] == b["block"]) & apart
+                   & _estimated("set_a", "set_b", LIKELY) & _similar("set_a", "set_b", percent))
+            .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -120,30 +160,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     classes = described.filter(F.col("print").isNotNull()).groupBy("print").agg(F.min("doc_id").alias("doc"))
     listed = (described.join(classes, (described["print"] == classes["print"]) & (F.col("doc_id") == F.col("doc")))
               .select("doc", F.explode("keys").alias("key")))
-    leaders = (listed.groupBy("key").agg(F.min("doc").alias("leader"), F.max("doc").alias("last"))
-               .filter(F.col("leader") != F.col("last")).drop("last"))
-    lists = materialize(listed.join(leaders, "key"))
-    wanted = lists.select("doc").distinct()
+    lists = materialize(listed.join(listed.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > 1), "key"))
+    # The most central member shares most with the others, so its lists are the longest.
+    central = lists.groupBy("doc").agg(F.sum("n").alias("score"))
+    centres = lists.join(central, "doc").groupBy("key").agg(F.max_by("doc", F.struct("score", "doc")).alias("centre"))
+    members = materialize(lists.drop("n").join(centres, "key"))
+    wanted = materialize(lists.select("doc").distinct())
     sets = materialize(_sets(docs.withColumn("doc", F.col("doc_id").cast("long")).join(wanted, "doc", "left_semi"), shingle_words)
                        .dropDuplicates(["doc"]))
-    stars = lists.filter(F.col("doc") != F.col("leader")).select(F.col("leader").alias("a"), F.col("doc").alias("b")).distinct()
-    links = materialize(_confirmed(stars, sets, percent))
-
-    groups = connected_components(wanted.select(F.col("doc").alias("node")), links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    placed = lists.join(groups.withColumnRenamed("node", "doc"), "doc").select("key", "doc", "component")
-    apart = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter(F.col("low") != F.col("high")).select("key"))
-    sketches = sets.select("doc", F.size("set").alias("n"), F.slice("set", 1, SKETCH).alias("sketch"))
-    left = materialize(placed.join(apart, "key").join(sketches, "doc"))
-    a, b = (left.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("doc", "component", "n", "sketch"))) for side in "ab")
-    rest = (a.join(b, (a["key"] == b["key"]) & (F.col("doc_a") < F.col("doc_b")) & (F.col("component_a") != F.col("component_b"))
-                   & _likely("a", "b", percent))
-            .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct())
-    all_links = links.union(_confirmed(rest, sets, percent))
-    final = connected_components(wanted.select(F.col("doc").alias("node")), all_links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    stars = members.filter(F.col("doc") != F.col("centre")).select(F.col("centre").alias("a"), F.col("doc").alias("b")).distinct()
+    measured = materialize(_measured(stars, sets, percent))
+    links = measured.filter("linked").select("a", "b")
+    groups = materialize(_components(wanted, links))
+    final = _components(wanted, links.union(_left_links(members, measured, groups, sets, percent)))
 
     component = F.coalesce("component", "doc", "doc_id")
-    return (described.drop("keys").join(classes, "print", "left").join(final, F.col("doc") == F.col("node"), "left")
+    return (described.drop("keys").join(classes, "print", "left").join(final, "doc", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))
 
 
