@@ -1,20 +1,13 @@
-"""Shared fixtures: one local Spark session, the test tables and a DuckDB view set."""
+"""Shared fixtures: one local Spark session and the test tables."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 
 from trialscope.session import build_session
-from trialscope.sources.tables import SCHEMAS
-
-PROJECT_TABLES = tuple(SCHEMAS)
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -39,40 +32,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in PROJECT_TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _canon(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 9)
-    if isinstance(value, (list, tuple)):
-        return tuple(_canon(v) for v in value)
-    return value
-
-
-def canon_rows(rows) -> Counter:
-    return Counter(tuple(_canon(v) for v in row) for row in rows)
-
-
-def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> int:
-    """The Spark result equals the SQL result as a multiset of rows, same column names."""
-    rel = con.sql(sql)
-    expected_cols = [c.lower() for c in rel.columns]
-    assert [c.lower() for c in spark_df.columns] == expected_cols
-    expected = canon_rows(rel.fetchall())
-    actual = canon_rows(tuple(r) for r in spark_df.collect())
-    missing = expected - actual
-    extra = actual - expected
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"missing sample {list(missing)[:3]}, extra sample {list(extra)[:3]}")
-    return sum(expected.values())

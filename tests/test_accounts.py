@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import duck
+from sql_checks import duck
 from trialscope.plans import accounts, revenue
 from trialscope.sources.tables import Tables
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from conftest import canon_rows, duck
+import pytest
+from pyspark.sql import functions as F
+
+from sql_checks import canon_rows, duck
 from trialscope.sources import incremental, ingest
+from trialscope.sources.tables import Tables
 
 
 def _rows(df):
@@ -90,3 +94,31 @@ def test_incremental_merge_in_many_small_passes(spark, odd):
     table = incremental.run_incremental_merge(spark, odd, root, max_rows_per_pass=total // 5 + 1)
     assert _rows(table.read()) == expected
     assert table.applied_batches() == incremental.load_dates(raw)
+
+
+def test_rows_that_arrive_later_on_a_merged_day_are_not_lost(spark, odd):
+    root = tempfile.mkdtemp(prefix="merge-noon-")
+    raw = spark.read.parquet(f"{odd}/product_events.parquet")
+    day = incremental.load_dates(raw)[5]
+    noon = dt.datetime.combine(day, dt.time(12))
+    of_day = raw.filter(F.to_date("loaded_at") == day)
+    for rows in (of_day.filter(F.col("loaded_at") < noon), of_day):
+        table = incremental.run_incremental_merge(spark, Tables.from_frames(spark, {"product_events": rows}), root)
+    assert _rows(table.read()) == _rows(ingest.clean_events_of(of_day))
+
+
+def test_a_merge_that_stops_before_its_log_entry_changes_nothing(spark, odd, monkeypatch):
+    root = tempfile.mkdtemp(prefix="merge-stop-")
+    raw = spark.read.parquet(f"{odd}/product_events.parquet")
+    first, second = incremental.load_dates(raw)[5:7]
+    table = incremental.EventTable(spark, root)
+    incremental.apply_batches(spark, raw, table, [first])
+    before = _rows(table.read())
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "commit", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            incremental.apply_batches(spark, raw, table, [second])
+    assert _rows(table.read()) == before
+    incremental.apply_batches(spark, raw, table, [second])
+    both = raw.filter(F.to_date("loaded_at").isin([first, second]))
+    assert _rows(table.read()) == _rows(ingest.clean_events_of(both))

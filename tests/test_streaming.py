@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same, canon_rows, duck
+from sql_checks import assert_same, canon_rows, duck
 from trialscope.sources import ingest
 from trialscope.streaming import events as stream_events
 

@@ -46,7 +46,7 @@ def _differs(a: DataFrame, b: DataFrame) -> bool:
     return joined.filter(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() > 0
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (all
@@ -54,14 +54,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     without edges is its own component.
     """
     e = materialize(_canonical(edges))
-    for _ in range(max_rounds):
+    while True:
         nxt = materialize(_small_star(_large_star(e)))
         changed = _differs(e, nxt)
         e = nxt
         if not changed:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     # At convergence every edge joins a node to its component's smallest id.
     labels = e.groupBy("u").agg(F.min("v").alias("component"))
     all_nodes = nodes.select("node").distinct()

@@ -37,6 +37,7 @@ from trialscope.plans.attributes import (
     registration_device, revenue_tier, user_position,
 )
 from trialscope.sources.ingest import companies_current
+from trialscope.session import materialize
 from trialscope.sources.tables import Tables, as_tables
 
 D = _dt.date
@@ -152,6 +153,7 @@ def attribution_chain(spark: SparkSession, source: "str | Tables", *, start: D =
 
     # Last sales contact inside [demo start, adjusted end] (timestamps), one per company.
     sa = t.sales_touches
+    sa = sa.filter(sa.gestion.isin(list(vocab.CONTACT_KINDS)))
     touches = sa.join(win, (sa.id_company == win["_wc"]) & (sa.fecha >= win["_ws"]) & (sa.fecha <= win["_we"]), "inner")
     last = first_per_key(touches, ["id_company"], [F.col("fecha").desc_nulls_last(),
                                                    F.col("detalle_gestion").asc_nulls_last(),
@@ -225,7 +227,7 @@ def restrict_to_companies(rows: DataFrame, company_ids: "DataFrame | Sequence[in
 
 
 def _with_features(spark: SparkSession, source: "str | Tables", rows: DataFrame, start_col: Column,
-                   company_ids: "DataFrame | Sequence[int] | None") -> DataFrame:
+                   company_ids: "DataFrame | Sequence[int] | None", switch_date: D, features: Sequence[str]) -> DataFrame:
     """Each row with its feature events dated from ``start_col`` to the adjusted demo end (or one null event).
 
     The same result as a left range join of rows to events, planned for a
@@ -239,7 +241,7 @@ def _with_features(spark: SparkSession, source: "str | Tables", rows: DataFrame,
     if company_ids is not None:
         rows = restrict_to_companies(rows, company_ids)
     keys = ["id_company", "id_product"]
-    feats = feature_event_rows(t)
+    feats = feature_event_rows(t, switch_date=switch_date, features=features)
     win = rows.select(*keys, start_col.alias("_from"), F.to_date("demo_end_adj").alias("_to"))
     hits = (feats.join(win, (feats["_fc"] == win.id_company) & (feats.event_date >= win["_from"])
                        & (feats.event_date <= win["_to"]), "inner")
@@ -249,18 +251,18 @@ def _with_features(spark: SparkSession, source: "str | Tables", rows: DataFrame,
 
 def user_behaviour(spark: SparkSession, source: "str | Tables", *,
                    company_ids: "DataFrame | Sequence[int] | None" = None,
-                   **params) -> DataFrame:
+                   pql_switch_date: D = vocab.PQL_SWITCH_DATE, features: Sequence[str] = vocab.FEATURE_EVENTS, **params) -> DataFrame:
     """Attribution rows with their feature events from onboarding finish to the adjusted demo end."""
-    rows = user_attribution(spark, source, **params)
-    return _with_features(spark, source, rows, F.col("onb_finished_date"), company_ids)
+    rows = materialize(user_attribution(spark, source, pql_switch_date=pql_switch_date, **params))
+    return _with_features(spark, source, rows, F.col("onb_finished_date"), company_ids, pql_switch_date, features)
 
 
 def user_behaviour_icp(spark: SparkSession, source: "str | Tables", *,
                        company_ids: "DataFrame | Sequence[int] | None" = None,
-                       **params) -> DataFrame:
+                       pql_switch_date: D = vocab.PQL_SWITCH_DATE, features: Sequence[str] = vocab.FEATURE_EVENTS, **params) -> DataFrame:
     """ICP attribution rows with their feature events from the demo start to the adjusted demo end."""
-    rows = user_attribution_icp(spark, source, **params)
-    return _with_features(spark, source, rows, F.to_date(F.col("demo_start")), company_ids)
+    rows = materialize(user_attribution_icp(spark, source, pql_switch_date=pql_switch_date, **params))
+    return _with_features(spark, source, rows, F.to_date(F.col("demo_start")), company_ids, pql_switch_date, features)
 
 
 # --------------------------------------------------------------------------- sign-up attributes

@@ -31,6 +31,7 @@ def build_session(master: str | None = None, app_name: str = "trialscope",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

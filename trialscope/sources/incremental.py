@@ -4,17 +4,17 @@ Raw rows arrive in daily load batches (the calendar date of ``loaded_at``),
 late ones included. Each batch is cleaned like the full ingestion and merged
 by key into the clean table, which is partitioned by event date:
 
-* only the event-date partitions the batch touches are read (partition
-  pruning) and rewritten (dynamic partition overwrite);
+* only the event dates the batch touches are read (partition pruning) and
+  written again, as a new version beside the old one;
 * the merge keeps the earliest ``first_loaded_at`` and the union of streams,
   so it is associative, commutative and idempotent: re-applying a batch, or
   splitting the history at other boundaries, gives the same table;
-* the merged partitions are checkpointed to the shared checkpoint folder
-  before they replace the old files, so the write never reads what it
-  overwrites;
-* a batch log records every applied load date after its data is written; a
-  restart resumes after the last logged date. Rows of a batch that fail
-  validation go to a quarantine table partitioned by load date.
+* one small log file, written last, switches readers to the new version and
+  records the load dates in it. A run that stops before that leaves the table
+  as it was;
+* a restart begins with the last logged load date, because more rows may have
+  arrived on that day since. Rows of a batch that fail validation go to a
+  quarantine table partitioned by load date.
 
 Several pending daily batches may be merged in one pass; because the merge is
 associative this equals applying them one by one. Passes are sized by volume:
@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,11 @@ from trialscope.sources.ingest import CLEAN_EVENT_COLUMNS, EVENT_KEY, clean_even
 from trialscope.sources.tables import Tables, as_tables
 
 
+CLEAN_EVENTS = ("id_company long, id_product int, event_name string, event_time timestamp_ntz, "
+                "first_loaded_at timestamp_ntz, streams array<string>")
+COMMIT = "version long, event_dates array<date>, load_dates array<date>"
+
+
 def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -52,49 +58,53 @@ class EventTable:
         self.quarantine = os.path.join(root, "quarantine")
         self.log = os.path.join(root, "_batches")
 
-    def exists(self) -> bool:
-        return _fs_exists(self.spark, self.data)
+    def _commits(self) -> list:
+        """The log, oldest first: one small row per merge."""
+        if not _fs_exists(self.spark, self.log):
+            return []
+        return sorted(self.spark.read.schema(COMMIT).parquet(self.log).collect(), key=lambda r: r.version)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.data).select(*CLEAN_EVENT_COLUMNS)
+    def read(self, event_dates: list[_dt.date] | None = None) -> DataFrame:
+        """The table, or the given event dates of it: for each date the version written last."""
+        versions = {d: r.version for r in self._commits() for d in r.event_dates}
+        wanted = [f"{v}/{d}" for d, v in versions.items() if event_dates is None or d in set(event_dates)]
+        if not wanted:
+            return self.spark.createDataFrame([], CLEAN_EVENTS)
+        files = self.spark.read.schema(f"{CLEAN_EVENTS}, version long, event_date date").parquet(self.data)
+        return files.filter(F.concat_ws("/", "version", "event_date").isin(wanted)).select(*CLEAN_EVENT_COLUMNS)
 
     def applied_batches(self) -> list[_dt.date]:
-        """Load dates already merged, from the batch log (one tiny row per batch)."""
-        if not _fs_exists(self.spark, self.log):
-            return []
-        return sorted(r.load_date for r in self.spark.read.parquet(self.log).select("load_date").distinct().collect())
+        """Load dates already merged."""
+        return sorted({d for r in self._commits() for d in r.load_dates})
 
     def last_batch(self) -> _dt.date | None:
         done = self.applied_batches()
         return done[-1] if done else None
 
-    def merge(self, clean_batch: DataFrame) -> list[_dt.date]:
-        """Upsert clean rows by key into the date-partitioned table; return the event dates touched."""
+    def merge(self, clean_batch: DataFrame, load_dates: list[_dt.date] | None = None) -> list[_dt.date]:
+        """Upsert clean rows by key and log ``load_dates`` as merged; return the event dates touched."""
         if not checkpoint_dir(self.spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before merging")
         # The batch is read twice (touched dates, then the merge): materialise it once.
-        batch = clean_batch.withColumn("event_date", F.to_date("event_time")).checkpoint(eager=True)
+        batch = clean_batch.checkpoint(eager=True)
         # The touched dates are few (a load day carries events up to a few weeks old).
-        touched = [r.event_date for r in batch.select("event_date").distinct().collect()]
-        if not touched:
-            return touched
-        if self.exists():
-            existing = self.spark.read.parquet(self.data).filter(F.col("event_date").isin(touched))
-            both = existing.select(*CLEAN_EVENT_COLUMNS, "event_date").unionByName(batch)
-        else:
-            both = batch
-        merged = (both.groupBy(*EVENT_KEY, "event_date")
-                  .agg(F.min("first_loaded_at").alias("first_loaded_at"),
-                       F.array_sort(F.array_distinct(F.flatten(F.collect_list("streams")))).alias("streams")))
-        merged = merged.checkpoint(eager=True)
-        (merged.repartitionByRange("event_date", "id_company").sortWithinPartitions("event_date", "id_company")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date").parquet(self.data))
+        touched = [r.d for r in batch.select(F.to_date("event_time").alias("d")).distinct().collect()]
+        version = time.time_ns()
+        if touched:
+            merged = (self.read(touched).unionByName(batch).groupBy(*EVENT_KEY)
+                      .agg(F.min("first_loaded_at").alias("first_loaded_at"),
+                           F.array_sort(F.array_distinct(F.flatten(F.collect_list("streams")))).alias("streams"))
+                      .withColumn("event_date", F.to_date("event_time")))
+            # One very large company fills many tasks, as its events are also dealt out by time.
+            order = ["event_date", "id_company", "event_time"]
+            (merged.repartitionByRange(*order).sortWithinPartitions(*order)
+             .write.partitionBy("event_date").parquet(os.path.join(self.data, f"version={version}")))
+        self.commit(version, touched, load_dates or [])
         return touched
 
-    def record(self, load_dates: list[_dt.date]) -> None:
-        rows = [(d,) for d in load_dates]
-        (self.spark.createDataFrame(rows, "load_date date")
+    def commit(self, version: int, event_dates: list[_dt.date], load_dates: list[_dt.date]) -> None:
+        """Switch readers to ``version`` for ``event_dates``."""
+        (self.spark.createDataFrame([(version, event_dates, load_dates)], COMMIT).coalesce(1)
          .write.mode("append").parquet(self.log))
 
     def quarantine_rows(self, raw_batch: DataFrame) -> None:
@@ -145,21 +155,20 @@ def apply_batches(spark: SparkSession, raw: DataFrame, table: EventTable, dates:
     batch = raw.filter((F.col("loaded_at") >= F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz"))
                        & (F.col("loaded_at") < F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz"))
                        & day.isin(dates))
-    table.merge(clean_events_of(batch))
     table.quarantine_rows(batch)
-    table.record(dates)
+    table.merge(clean_events_of(batch), dates)
 
 
 def run_incremental_merge(spark: SparkSession, source: "str | Tables", table_root: str, *,
                           through: _dt.date | None = None, max_days_per_pass: int = 366,
                           max_rows_per_pass: int = 50_000_000) -> EventTable:
-    """Apply every pending daily batch (after the last logged one, up to ``through``) in date order."""
+    """Apply every pending daily batch (from the last logged one, up to ``through``) in date order."""
     t = as_tables(spark, source)
     raw = t.product_events
     table = EventTable(spark, table_root)
     last = table.last_batch()
     pending = {d: n for d, n in rows_per_load_date(raw).items()
-               if (last is None or d > last) and (through is None or d <= through)}
+               if (last is None or d >= last) and (through is None or d <= through)}
     for dates in plan_passes(pending, max_rows_per_pass, max_days_per_pass):
         apply_batches(spark, raw, table, dates)
     return table

@@ -76,9 +76,7 @@ class CleanEventSink:
         (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(self.table.quarantine))
         if self.with_daily and touched:
-            spark = batch.sparkSession
-            clean = spark.read.parquet(self.table.data).filter(F.col("event_date").isin(touched))
-            counts = daily_activity_of(clean, self.excluded).checkpoint(eager=True)
+            counts = daily_activity_of(self.table.read(touched), self.excluded).checkpoint(eager=True)
             (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("event_date").parquet(self.daily_path))
 
