@@ -36,7 +36,7 @@ LONG = 40        # sets from this size on get runs
 SKETCH = 96      # retained values by which a pair is estimated
 LIKELY = 0.72    # share of common retained values; a pair at the limit has 0.89 on average and less than this once in a million
 RELATED = 0.35   # the same for pairs whose distance is worth knowing
-NEAR = 0.3       # members further than this from the centre also meet in the single lists
+NEAR = 0.6       # members further than this from the centre also meet in the single lists
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
