@@ -46,7 +46,7 @@ class TextEncoder:
 
     longest = 64  # longer runs are not remembered
 
-    def __init__(self, path: str, remembered: int = 500_000) -> None:
+    def __init__(self, path: str, remembered: int = 150_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
