@@ -33,14 +33,18 @@ TS = _dt.datetime
 
 # --------------------------------------------------------------------------- demo window
 
+def first_demo_subscription(t: Tables, *, product_id: int = vocab.ACCOUNTING_PRODUCT, plan_pattern: str = "demo") -> DataFrame:
+    """The subscription and plan columns of each company's first demo (earliest start, then smallest id)."""
+    plans = demo_plan_ids(t, plan_pattern, product_id).select("id_plan", "plan_name", "internal_name")
+    subs = t.subscriptions
+    cands = subs.join(plans, subs.idplan == plans.id_plan, "inner")
+    return first_per_key(cands, ["idcompany"], [F.col("datestart").asc_nulls_last(), F.col("id").asc_nulls_last()])
+
+
 def first_demo_period(spark: SparkSession, source: "str | Tables", *,
                       product_id: int = vocab.ACCOUNTING_PRODUCT, plan_pattern: str = "demo") -> DataFrame:
     """Each company's first demo subscription of one product (earliest start, then smallest id)."""
-    t = as_tables(spark, source)
-    plans = demo_plan_ids(t, plan_pattern, product_id).select("id_plan", "internal_name")
-    subs = t.subscriptions
-    cands = subs.join(plans, subs.idplan == plans.id_plan, "inner")
-    first = first_per_key(cands, ["idcompany"], [F.col("datestart").asc_nulls_last(), F.col("id").asc_nulls_last()])
+    first = first_demo_subscription(as_tables(spark, source), product_id=product_id, plan_pattern=plan_pattern)
     return first.select(F.col("idcompany").alias("id_company"),
                         F.col("internal_name").alias("demo_internal_name"),
                         F.col("datestart").alias("demo_start"), F.col("dateend").alias("demo_end"))

@@ -28,12 +28,13 @@ from pyspark.sql import functions as F
 
 from trialscope import vocab
 from trialscope.functions import (
-    contact_status as contact_status_of, date_lit, event_date, parse_date_key, renamed_event, ts_lit,
+    channel_group, lookup, contact_status as contact_status_of, date_lit, event_date, parse_date_key, renamed_event, ts_lit,
 )
 from trialscope.operators.ranking import first_per_key
 from trialscope.plans.accounts import invited_companies
 from trialscope.plans.attributes import (
-    acquisition_channel, employee_band, first_demo_period, onboarding_milestones, purchases,
+    acquisition_channel, adjusted_demo_end, employee_band, first_demo_period, first_demo_subscription, last_sales_contact,
+    onboarding_milestones, pql_first_by_rule, purchases,
     registration_device, revenue_tier, user_position,
 )
 from trialscope.sources.ingest import companies_current
@@ -226,6 +227,52 @@ def restrict_to_companies(rows: DataFrame, company_ids: "DataFrame | Sequence[in
     return rows.filter(F.col("id_company").isin(list(company_ids)))
 
 
+def cohort_attribution(spark: SparkSession, source: "str | Tables", *, product_id: int = vocab.ACCOUNTING_PRODUCT,
+                       profile: str = "entrepreneur") -> DataFrame:
+    """The wide attribution row of the companies listed in ``cohort_ids``, whatever their country.
+
+    One row for each listed company of the profile that signed up for the product
+    first, chose a role and finished onboarding.
+    """
+    t = as_tables(spark, source)
+    cohort = t.cohort_ids.select("id_company").distinct()
+    listed = lambda rows: rows.join(cohort, "id_company", "left_semi")
+    su = t.sign_ups
+    first = first_per_key(
+        listed(su.filter((su.id_product == product_id) & (su.event_type == "LOGO"))).withColumn("sign_up_date", parse_date_key("id_date_registration")),
+        ["id_company"], [F.col(c).asc_nulls_last() for c in ("sign_up_date", "app_version", "segment_type_onb")])
+    base = first.select("id_company", F.col("app_version").alias("country"), "sign_up_date", "segment_type_onb")
+    miles = onboarding_milestones(spark, t).filter(
+        (F.col("id_product") == product_id) & F.col("role_chosen").isNotNull() & F.col("wizard_completed").isNotNull()).drop("id_product")
+    current = (companies_current(spark, t).filter(F.col("profile") == profile)
+               .select("id_company", "sector", "segment_type_sales"))
+    ch = t.channels
+    channel = first_per_key(listed(ch.filter(ch.id_product == product_id)), ["id_company", "app_version"],
+                            [F.col("initial_utm_channel").desc_nulls_first()])
+    channel = channel.select("id_company", F.col("app_version").alias("country"), F.col("initial_utm_channel").alias("channel_name"),
+                             channel_group("initial_utm_channel").alias("channel_group"))
+    rf = t.revenue_facts
+    order = F.struct("date", F.col("event_logo").isNull().alias("none"), "event_logo")
+    payment = (listed(rf.filter((rf.id_product == product_id) & (rf.event_product == "NEW") & rf.date.isNotNull()))
+               .groupBy("id_company").agg(F.min(order).alias("_first")).select("id_company", F.col("_first.event_logo").alias("payment_event")))
+    plan = first_demo_subscription(t, product_id=product_id).select(F.col("idcompany").alias("id_company"), "id_plan", "plan_name")
+    pql = pql_first_by_rule(spark, t, product_id=product_id).select("id_company", F.to_date("first_pql_time").alias("first_pql_date"))
+    out = base.join(miles, "id_company").join(current, "id_company").join(channel, ["id_company", "country"], "left")
+    for block in (registration_device(spark, t), user_position(spark, t), employee_band(spark, t), revenue_tier(spark, t), plan,
+                  adjusted_demo_end(spark, t, product_id=product_id), payment, pql, last_sales_contact(spark, t, product_id=product_id)):
+        out = out.join(block, "id_company", "left")
+    status = F.coalesce("contact_status", F.lit("Incontactable"))
+    abroad = lookup("revenue_tier", dict(zip(vocab.REVENUE_TIERS.values(), vocab.REVENUE_TIERS_ABROAD, strict=True)))
+    return out.select(
+        "id_company", "country", "sign_up_date", "channel_name", F.coalesce("channel_group", F.lit("Otros")).alias("channel_group"),
+        "sign_up_device", "wizard_started", "role_chosen", "profile_completed", "tax_info_saved", "wizard_completed", "position", "sector",
+        F.coalesce(F.when(status == "Contactable", F.col("segment_type_sales")), "segment_type_onb").alias("segment"),
+        "employee_band", "phone",
+        F.when(F.col("country") == "colombia", F.col("revenue_tier")).otherwise(F.coalesce(abroad, "revenue_tier")).alias("revenue_tier"),
+        "id_plan", "plan_name", "demo_start", "demo_end", "end_case", "demo_days", "purchase_date", "payment_event", "first_pql_date",
+        "contact_date", "gestion", status.alias("contact_status"))
+
+
 def _with_features(spark: SparkSession, source: "str | Tables", rows: DataFrame, start_col: Column,
                    company_ids: "DataFrame | Sequence[int] | None", switch_date: D, features: Sequence[str]) -> DataFrame:
     """Each row with its feature events dated from ``start_col`` to the adjusted demo end (or one null event).

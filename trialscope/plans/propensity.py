@@ -4,10 +4,13 @@ Features per company (first product sign-up with a valid date): acquisition
 channel group, registration device, company profile, and its behaviour in the
 first ``window_days`` days after sign-up from the clean event table: usage
 events, distinct active days, product-qualified use and onboarding finish.
-The label is a first payment of the product.
+Behaviour from the day of payment on is left out. The label is a first payment
+of the product within ``horizon_days`` after those days.
 
-A logistic regression (Spark ML, distributed gradient steps) is fitted on
-companies that signed up before ``cutoff`` and applied to those from it on.
+A logistic regression (Spark ML, distributed gradient steps) is fitted on what
+was known at ``cutoff``: companies whose horizon had passed by then and that had
+not paid within the first days. It is applied to those that signed up from
+``cutoff`` on.
 Behaviour is reduced to counts per (company, day) before it meets the
 sign-up windows, so the range join moves one row per active day.
 """
@@ -38,8 +41,9 @@ NUMERIC = ("log_events", "active_days", "pql_used", "finished")
 
 
 def propensity_features(spark: SparkSession, source: "str | Tables", *,
-                        product_id: int = vocab.ACCOUNTING_PRODUCT, window_days: int = 14) -> DataFrame:
-    """One feature row per signed-up company, with its payment label."""
+                        product_id: int = vocab.ACCOUNTING_PRODUCT, window_days: int = 14,
+                        horizon_days: int = 60) -> DataFrame:
+    """One feature row per signed-up company, with its first payment date and label."""
     t = as_tables(spark, source)
     su = t.sign_ups
     rows = (su.filter((su.id_product == product_id) & (su.event_type == "LOGO"))
@@ -61,17 +65,18 @@ def propensity_features(spark: SparkSession, source: "str | Tables", *,
         F.max(in_list("event_name", vocab.PQL_EVENTS).cast("int")).alias("pql"),
         F.max((F.col("event_name") == vocab.WIZARD_COMPLETED).cast("int")).alias("fin"))
     d = daily.withColumnRenamed("id_company", "_dc")
+    rf = t.revenue_facts
+    paid = (rf.filter((rf.id_product == product_id) & (rf.event_logo == "NEW")).groupBy("id_company").agg(F.min("date").alias("paid_on")))
+    cohort = cohort.join(paid, "id_company", "left")
     inwin = (cohort.join(d, (cohort.id_company == d["_dc"]) & (d.day >= cohort.sign_up_date)
-                         & (d.day < F.date_add(cohort.sign_up_date, window_days)), "inner")
+                         & (d.day < F.least(F.date_add(cohort.sign_up_date, window_days), cohort.paid_on)), "inner")
              .groupBy("id_company").agg(F.sum("n").alias("events"), F.count(F.lit(1)).alias("active_days"),
                                         F.max("pql").alias("pql_used"), F.max("fin").alias("finished")))
-    rf = t.revenue_facts
-    paid = (rf.filter((rf.id_product == product_id) & (rf.event_logo == "NEW")).select("id_company").distinct()
-            .withColumn("paid", F.lit(1.0)))
+    after = F.datediff("paid_on", "sign_up_date") - window_days
     out = (cohort.join(chan, "id_company", "left").join(dev, "id_company", "left").join(prof, "id_company", "left")
-           .join(inwin, "id_company", "left").join(paid, "id_company", "left"))
+           .join(inwin, "id_company", "left"))
     return out.select(
-        "id_company", "sign_up_date",
+        "id_company", "sign_up_date", "paid_on",
         F.coalesce("channel_group", F.lit("Otros")).alias("channel_group"),
         F.coalesce("device", F.lit("sin dato")).alias("device"),
         F.coalesce("profile", F.lit("sin dato")).alias("profile"),
@@ -80,7 +85,17 @@ def propensity_features(spark: SparkSession, source: "str | Tables", *,
         F.coalesce("active_days", F.lit(0)).cast("double").alias("active_days"),
         F.coalesce("pql_used", F.lit(0)).cast("double").alias("pql_used"),
         F.coalesce("finished", F.lit(0)).cast("double").alias("finished"),
-        F.coalesce("paid", F.lit(0.0)).alias("label"))
+        F.coalesce(after.between(0, horizon_days - 1), F.lit(False)).cast("double").alias("label"))
+
+
+def undecided(features: DataFrame, window_days: int = 14) -> DataFrame:
+    """Companies that had not paid when their first days were over."""
+    return features.filter(F.col("paid_on").isNull() | (F.datediff("paid_on", "sign_up_date") >= window_days))
+
+
+def known_at(features: DataFrame, cutoff: D, window_days: int = 14, horizon_days: int = 60) -> DataFrame:
+    """The undecided companies whose label was certain before ``cutoff``."""
+    return undecided(features, window_days).filter(F.date_add("sign_up_date", window_days + horizon_days) <= F.lit(cutoff))
 
 
 def propensity_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
@@ -104,11 +119,12 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def conversion_propensity(spark: SparkSession, source: "str | Tables", *, cutoff: D = D(2025, 7, 1),
-                          product_id: int = vocab.ACCOUNTING_PRODUCT, window_days: int = 14) -> DataFrame:
+                          product_id: int = vocab.ACCOUNTING_PRODUCT, window_days: int = 14,
+                          horizon_days: int = 60) -> DataFrame:
     """Paying propensity of each company that signed up from ``cutoff`` on, learned from earlier ones."""
-    feats = propensity_features(spark, source, product_id=product_id, window_days=window_days)
+    feats = propensity_features(spark, source, product_id=product_id, window_days=window_days, horizon_days=horizon_days)
     feats = materialize(feats)
-    past = feats.filter(F.col("sign_up_date") < F.lit(cutoff))
+    past = known_at(feats, cutoff, window_days, horizon_days)
     new = feats.filter(F.col("sign_up_date") >= F.lit(cutoff))
     model = fit_propensity(past)
     return score(model, new).select("id_company", "sign_up_date", "channel_group", "device", "profile", "events",

@@ -3,25 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-# Column layout of a behaviour export: company x event rows of the demo window.
-BEHAVIOUR_CSV_SCHEMA = T.StructType([
-    T.StructField("country", T.StringType()), T.StructField("id_company", T.StringType()),
-    T.StructField("sign_up_month", T.StringType()), T.StructField("sign_up_date", T.DateType()),
-    T.StructField("demo_end_date", T.DateType()), T.StructField("profile", T.StringType()),
-    T.StructField("segment", T.StringType()), T.StructField("conversion_date", T.DateType()),
-    T.StructField("paid", T.StringType()), T.StructField("discount", T.StringType()),
-    T.StructField("device", T.StringType()), T.StructField("last_login", T.DateType()),
-    T.StructField("event_name", T.StringType()), T.StructField("event_date", T.DateType()),
-    T.StructField("event_ts", T.TimestampNTZType()), T.StructField("event_type", T.StringType()),
-])
+# Columns of an exported behaviour file: company x event rows of the demo window, ids kept as text.
+BEHAVIOUR_FILE_SCHEMA = (
+    "country string, id_company string, profile string, segment string, sign_up_month date, sign_up_date date, last_login_date date, "
+    "logo_date date, used_discount string, event_name string, event_date date, event_time timestamp_ntz")
 
+# Text comes back unchanged: quotes are doubled, blanks and line breaks stay.
+TEXT_OPTIONS = {
+    "header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
-def read_behaviour_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a header CSV export of behaviour rows with a fixed schema (ids kept as text)."""
-    return (spark.read.schema(BEHAVIOUR_CSV_SCHEMA).option("header", True)
-            .option("dateFormat", "yyyy-MM-dd").csv(path))
+
+def read_behaviour_file(spark: SparkSession, path: str, *, sep: str = ",") -> DataFrame:
+    """Behaviour rows of a delimited text file with a header; columns are found by position and empty text is null."""
+    rows = (spark.read.schema(BEHAVIOUR_FILE_SCHEMA).options(**TEXT_OPTIONS).option("sep", sep)
+            .option("multiLine", True).option("lineSep", "\n").csv(path))
+    return rows.select(*(F.nullif(c, F.lit("")).alias(c) if kind == "string" else F.col(c) for c, kind in rows.dtypes))
 
 
 def write_delimited(df: DataFrame, path: str, *, single_file: bool = False, sep: str = ",",
@@ -34,6 +33,4 @@ def write_delimited(df: DataFrame, path: str, *, single_file: bool = False, sep:
     one part file; use it only for exports known to be small.
     """
     out = df.repartition(1) if single_file else df
-    (out.write.mode(mode).option("header", True).option("sep", sep)
-     .option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-     .csv(path))
+    out.write.mode(mode).options(**TEXT_OPTIONS).option("quoteAll", True).option("sep", sep).csv(path)

@@ -56,6 +56,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "invitations": _schema(
         ("id", _L), ("company_id", _L), ("company_id_invited", _L), ("sent_to_email", _S),
         ("status", _S)),
+    "cohort_ids": _schema(("id_company", _L)),
 }
 
 

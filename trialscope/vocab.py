@@ -46,6 +46,8 @@ EMPLOYEE_BANDS = {
 
 # CRM tier -> revenue band label; other tiers are unclassified.
 REVENUE_TIERS = {"Micro": "0-15M COP", "Core 2": "15M-50M COP", "Core 3": "50M+ COP"}
+# The same bands, in order, for companies of other countries.
+REVENUE_TIERS_ABROAD = ("Tier 1 Revenue", "Tier 2 Revenue", "Tier 3 Revenue")
 UNCLASSIFIED_TIER = "Sin clasificacion"
 
 # Sales-contact notes: patterns (case-insensitive, in order) of uncontactable and junk contacts.
