@@ -1,16 +1,19 @@
 """Text quality as perplexity under a character model of trusted text.
 
-An interpolated modified Kneser-Ney trigram model is counted over all trusted
-documents. Characters fall into 64 classes (letters, one class for capitals,
-common punctuation, hashed classes for the rest), so the finished model has
-exactly 64**3 rows whatever the corpus, and is joined by broadcast to the trigram
-counts of every document. A document is kept while its perplexity stays under a
-high quantile of its language's trusted texts.
+An interpolated modified Kneser-Ney model of runs of four characters is counted
+over the trusted documents. It holds every run that they contain, so it grows with
+them and stays a distributed table. Documents are dealt into shards; the distinct
+runs of a shard are joined to the model, and each shard scores its texts with the
+counts that came back. A document is kept while its perplexity stays under a high
+quantile of its language's trusted texts that the model has not learned from.
+
+A run is one 64-bit number with ``BITS`` bits for each character, the last one
+lowest. Shorter runs have zeros in front, so runs of all lengths share one key.
 """
 
 from __future__ import annotations
 
-import string
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,102 +24,105 @@ from pyspark.sql import functions as F
 from trialscope.session import materialize
 from trialscope.sources.tables import load
 
-CLASSES = 64
-GRAMS = CLASSES**3
+ORDER = 4
+BITS = 12
+CODES = 1 << BITS   # characters from CODES - 2 on share codes
 TRUSTED_QUANTILE = 0.995
+HELD_OUT = 4        # every so many trusted documents set the thresholds instead of teaching the model
 PRIOR_CHARS = 100.0
-SLACK = 1.03
+SLACK = 1.1
+SHARD_BYTES = 16_000_000
 
-_START = 0
-_OWN = " \n" + string.ascii_lowercase + ".,!?'\"-:;()"
+_START = 1
 
 
-def _byte_classes() -> np.ndarray:
-    """Class of each UTF-8 byte."""
-    classes = np.array([_START + 60 + b % 4 for b in range(256)], np.int32)  # rare punctuation and controls
-    classes[0x80:] = 43 + np.arange(128) % 16  # parts of letters outside ASCII
-    for n, c in enumerate(_OWN):
-        classes[ord(c)] = 1 + n
-    classes[[ord(c) for c in string.ascii_uppercase]] = 40
-    classes[[ord(c) for c in string.digits]] = 41
-    classes[[ord(c) for c in "\t\r\x0b\x0c"]] = classes[ord(" ")]
-    return classes
+def character_runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of ``ORDER`` characters, sorted, with their counts; start marks stand before the text.
+
+    All digits count as one character, so that numbers do not make a text unlikely.
+    """
+    points = np.frombuffer((text or "").encode("utf-32-le"), "<u4").astype(np.int64)
+    points[(points >= ord("0")) & (points <= ord("9"))] = ord("0")
+    codes = np.concatenate((np.full(ORDER - 1, _START), points % (CODES - 2) + 2))
+    runs = np.zeros(len(points), np.int64)
+    for place in range(ORDER):
+        runs = (runs << BITS) + codes[place:place + len(points)]
+    return np.unique(runs, return_counts=True)
 
 
-_CLASS = _byte_classes()
+def _ending(runs: np.ndarray, length: int) -> np.ndarray:
+    return runs & ((1 << BITS * length) - 1)
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct trigrams of each text with their counts; each text starts from two start marks."""
     for batch in batches:
-        rows, grams, counts, held = [], [], [], 0
-        for row, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            raw = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-            c = np.concatenate(([_START, _START], _CLASS[raw])).astype(np.int32)
-            gram, count = np.unique((c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:], return_counts=True)
-            rows.append(np.full(len(gram), row, np.int64))
-            grams.append(gram)
-            counts.append(count)
-            held += len(gram)
-            if held > 500_000:
-                yield _counted(rows, grams, counts)
-                rows, grams, counts, held = [], [], [], 0
-        if rows:
-            yield _counted(rows, grams, counts)
-
-
-def _counted(rows: list, grams: list, counts: list) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate(rows)), pa.array(np.concatenate(grams).astype(np.int32)),
-         pa.array(np.concatenate(counts).astype(np.int64))], ["row", "gram", "n"])
-
-
-def trigram_counts(texts: DataFrame) -> DataFrame:
-    """``row, gram, n`` for each distinct character trigram of each text of ``row, text``."""
-    return texts.select("row", "text").mapInArrow(_count, "row long, gram int, n long")
+        for text in batch.column(0):
+            yield pa.RecordBatch.from_arrays([pa.array(part) for part in character_runs(text.as_py())], ["run", "n"])
 
 
-def trigram_model(counts: DataFrame) -> DataFrame:
-    """Negative log probability ``cost`` of all ``GRAMS`` trigrams, by interpolated modified Kneser-Ney.
+def character_model(texts: DataFrame) -> DataFrame:
+    """The model of the column ``text``, as ``run, share, rest``.
 
-    ``counts`` has ``gram`` and ``n``. With no counts every character is equally likely.
+    ``share`` is the discounted share of a run among those that differ in the last
+    character only; ``rest`` is what a run, as the context of the next character,
+    leaves to shorter contexts.
     """
-    spark = counts.sparkSession
-    seen = materialize(counts.groupBy("gram").agg(F.sum("n").alias("n")))
-    third = seen.select((F.col("gram") / (CLASSES * CLASSES)).cast("int").alias("a"),
-                        (F.col("gram") / CLASSES).cast("int").alias("context"),
-                        F.pmod("gram", F.lit(CLASSES * CLASSES)).alias("bigram"), "n")
-    second = third.groupBy("bigram").agg(F.count("*").alias("n")).select(
-        "bigram", (F.col("bigram") / CLASSES).cast("int").alias("context"), F.pmod("bigram", F.lit(CLASSES)).alias("c"), "n")
-    first = second.groupBy("c").agg(F.count("*").alias("n"))
-
-    def smoothed(table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-        """Discounted share of each row in its context, and the share each context hands to shorter ones."""
-        ones, twos, threes, fours = (table.agg(*(F.count_if(F.col("n") == k).alias(f"n{k}") for k in range(1, 5))).first())
-        share = ones / (ones + 2 * twos) if ones and twos else 0.5
-        steps = [1 - 2 * share * twos / ones if ones else 0.5, 2 - 3 * share * threes / twos if twos else 0.75,
-                 3 - 4 * share * fours / threes if threes else 0.9]
-        steps = [min(max(d, 0.1), 0.9 * k) for k, d in enumerate(steps, 1)]
-        off = F.when(F.col("n") == 1, steps[0]).when(F.col("n") == 2, steps[1]).otherwise(steps[2])
-        totals = table.groupBy("context").agg(F.sum("n").alias("total"), F.sum(off).alias("off"))
-        shares = (table.join(totals, "context").select(*keys, ((F.col("n") - off) / F.col("total")).alias("share")))
-        return shares, totals.select("context", (F.col("off") / F.col("total")).alias("rest"))
-
-    share3, rest3 = smoothed(third, ["context", "bigram"])
-    share2, rest2 = smoothed(second, ["bigram"])
-    types = first.agg(F.sum("n")).first()[0] or 0
-    grams = spark.range(GRAMS).select(
-        F.col("id").cast("int").alias("gram"), (F.col("id") / CLASSES).cast("int").alias("context"),
-        F.pmod("id", F.lit(CLASSES * CLASSES)).cast("int").alias("bigram"), F.pmod("id", F.lit(CLASSES)).cast("int").alias("c"))
-    unigram = (F.coalesce("n1", F.lit(0)) + 1.0) / (types + CLASSES)
-    filled = (grams.join(first.select("c", F.col("n").alias("n1")), "c", "left")
-              .join(share2.select("bigram", F.col("share").alias("s2")), "bigram", "left")
-              .join(rest2.select(F.col("context").alias("middle"), F.col("rest").alias("r2")),
-                    (F.col("bigram") / CLASSES).cast("int") == F.col("middle"), "left")
-              .join(share3.select("context", "bigram", F.col("share").alias("s3")), ["context", "bigram"], "left")
-              .join(rest3.select("context", F.col("rest").alias("r3")), "context", "left"))
-    lower = F.coalesce("s2", F.lit(0.0)) + F.coalesce("r2", F.lit(1.0)) * unigram
-    return filled.select("gram", (-F.log(F.coalesce("s3", F.lit(0.0)) + F.coalesce("r3", F.lit(1.0)) * lower)).alias("cost"))
+    level = materialize(texts.select("text").mapInArrow(_count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")))
+    levels = level.withColumn("length", F.lit(ORDER))
+    for length in range(ORDER - 1, 0, -1):  # a shorter run counts once for each character seen before it
+        level = level.groupBy(F.col("run").bitwiseAND(F.lit((1 << BITS * length) - 1)).alias("run")).agg(F.count("*").alias("n"))
+        levels = levels.union(level.withColumn("length", F.lit(length)))
+    levels = materialize(levels)
+
+    seen = [F.count_if(F.col("n") == k) for k in range(1, 5)]
+    share = F.coalesce(F.try_divide(seen[0], seen[0] + 2 * seen[1]), F.lit(0.5))
+    off = [F.coalesce(k - (k + 1) * share * F.try_divide(seen[k], seen[k - 1]), F.lit(k / 2)) for k in (1, 2, 3)]
+    off = [F.greatest(F.lit(0.1), F.least(F.lit(0.9 * k), value)).alias(f"off{k}") for k, value in enumerate(off, 1)]
+    levels = (levels.join(F.broadcast(levels.groupBy("length").agg(*off)), "length")  # one row for each length
+              .select("run", F.shiftright("run", BITS).alias("context"), "n",
+                      F.when(F.col("n") == 1, F.col("off1")).when(F.col("n") == 2, F.col("off2")).otherwise(F.col("off3")).alias("off")))
+    contexts = levels.groupBy("context").agg(F.sum("n").alias("total"), F.sum("off").alias("all_off"))
+    shares = levels.join(contexts, "context").select("run", ((F.col("n") - F.col("off")) / F.col("total")).alias("share"), F.lit(None).cast("double").alias("rest"))
+    rests = contexts.select("context", F.lit(None).cast("double"), F.col("all_off") / F.col("total"))
+    return shares.union(rests).groupBy("run").agg(F.max("share").alias("share"), F.max("rest").alias("rest"))
+
+
+def _wanted(texts: pa.Table) -> pa.Table:
+    """All runs and contexts that one shard needs from the model."""
+    runs = np.unique(np.concatenate([character_runs(text.as_py())[0] for text in texts.column("text")]))
+    needed = [part for length in range(1, ORDER + 1) for part in (_ending(runs, length), _ending(runs, length) >> BITS)]
+    needed = np.unique(np.concatenate(needed))
+    return pa.table({"shard": pa.array(np.full(len(needed), texts.column("shard")[0].as_py(), np.int64)), "run": needed})
+
+
+def _score(texts: pa.Table, known: pa.Table) -> pa.Table:
+    """Negative log probability of each text of one shard."""
+    known = known.sort_by("run")
+    keys = known.column("run").to_numpy()
+    share, rest = (known.column(name).fill_null(default).to_numpy() for name, default in (("share", 0.0), ("rest", 1.0)))
+    runs = keys[keys >> BITS * (ORDER - 1) > 0]
+    chance = np.full(len(runs), 1 / CODES)
+    for length in range(1, ORDER + 1):
+        ending = _ending(runs, length)
+        chance = share[np.searchsorted(keys, ending)] + rest[np.searchsorted(keys, ending >> BITS)] * chance
+    cost = -np.log(chance)
+    costs, sizes = [], []
+    for text in texts.column("text"):
+        own, counts = character_runs(text.as_py())
+        costs.append(float(cost[np.searchsorted(runs, own)] @ counts))
+        sizes.append(int(counts.sum()))
+    return pa.table({"doc_id": texts.column("doc_id"), "lang": texts.column("lang"), "cost": pa.array(costs, pa.float64()), "n_chars": pa.array(sizes, pa.int64())})
+
+
+def text_costs(docs: DataFrame, model: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """``doc_id, lang, cost, n_chars`` of each row of ``doc_id, lang, text``: its negative log probability and length."""
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(total / shard_bytes) or 1)).alias("shard")
+    dealt = docs.select(shard, "doc_id", F.col("lang").cast("string").alias("lang"), "text")
+    known = dealt.groupBy("shard").applyInArrow(_wanted, "shard long, run long").join(model, "run", "left")
+    kind = dict(docs.dtypes)["doc_id"]
+    return (dealt.groupBy("shard").cogroup(known.groupBy("shard"))
+            .applyInArrow(_score, f"doc_id {kind}, lang string, cost double, n_chars long"))
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = TRUSTED_QUANTILE,
@@ -125,34 +131,30 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = TRUS
 
     ``docs`` has ``doc_id, text, lang``; ``trusted`` has the ``doc_id`` of trusted
     documents. Returns ``doc_id, lang, n_chars, perplexity, threshold, keep``, one
-    row for each ``doc_id``: the perplexity per UTF-8 byte; the language's
-    ``quantile`` of trusted perplexities (of all languages where it has no trusted
-    text) times ``slack``; and whether the document stays under it. So that a few
-    odd characters do not condemn a short text, ``prior_chars`` characters of
-    average trusted text are mixed into every document. Empty and null texts have
-    the average perplexity and are kept. With no trusted text everything is kept.
-    Rows without ``doc_id`` are left out.
+    row for each ``doc_id``: the perplexity per character; the language's
+    ``quantile`` of the perplexities of trusted texts held out from the model (of
+    all languages where it has none) times ``slack``; and whether the document
+    stays under it. So that a few odd characters do not condemn a short text,
+    ``prior_chars`` characters of average trusted text are mixed into every
+    document. Empty and null texts have the average perplexity and are kept. With
+    no held-out text everything is kept. Rows without ``doc_id`` are left out.
     """
-    docs = docs.filter(F.col("doc_id").isNotNull())
-    texts = docs.select(F.col("doc_id").cast("long").alias("row"), "text")
-    chosen = trusted.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("row")).distinct()
-    learned = texts.join(chosen, "row", "left_semi")
-    model = materialize(trigram_model(trigram_counts(learned)))
-    costs = (trigram_counts(texts).join(F.broadcast(model), "gram")
-             .groupBy("row").agg(F.sum(F.col("n") * F.col("cost")).alias("cost"), F.sum("n").alias("n_chars")))
-    langs = docs.select(F.col("doc_id").alias("doc_id"), F.col("doc_id").cast("long").alias("row"), "lang").groupBy("doc_id", "row").agg(F.min("lang").alias("lang"))
-    scored = materialize(langs.join(costs, "row", "left").join(chosen.withColumn("trusted", F.lit(True)), "row", "left")
-                         .select("doc_id", "lang", F.coalesce("n_chars", F.lit(0)).alias("n_chars"),
-                                 F.coalesce("cost", F.lit(0.0)).alias("cost"), F.coalesce("trusted", F.lit(False)).alias("trusted")))
-    total = scored.filter("trusted").agg(F.sum("cost"), F.sum("n_chars")).first()
+    docs = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "lang", "text")
+    held_out = (F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0).alias("held_out")
+    chosen = docs.select("doc_id").join(trusted.select("doc_id"), "doc_id", "left_semi").distinct().select("doc_id", held_out)
+    model = materialize(character_model(docs.join(chosen.filter(~F.col("held_out")), "doc_id", "left_semi")))
+    scored = materialize(text_costs(docs, model).groupBy("doc_id")
+                         .agg(F.min("lang").alias("lang"), F.sum("cost").alias("cost"), F.sum("n_chars").alias("n_chars"))
+                         .join(chosen, "doc_id", "left"))
+    total = scored.filter("held_out").agg(F.sum("cost"), F.sum("n_chars")).first()
     usual = total[0] / total[1] if total[1] else 0.0
     level = (F.col("cost") + usual * prior_chars) / (F.col("n_chars") + prior_chars)
     scored = scored.withColumn("perplexity", F.exp(level))
     edge = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-    of_all = scored.filter("trusted").agg(edge).first()[0]
-    edges = scored.filter("trusted").groupBy("lang").agg(edge.alias("edge"))
+    of_all = scored.filter("held_out").agg(edge).first()[0]
+    edges = scored.filter("held_out").groupBy(F.col("lang").alias("of")).agg(edge.alias("edge"))
     threshold = F.coalesce("edge", F.lit(of_all), F.lit(float("inf"))) * slack
-    return (scored.join(edges.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")), "left")
+    return (scored.join(edges, F.col("lang").eqNullSafe(F.col("of")), "left")
             .select("doc_id", "lang", "n_chars", "perplexity", threshold.alias("threshold"),
                     (F.col("perplexity") <= threshold).alias("keep")))
 
