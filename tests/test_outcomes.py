@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from trialscope.plans import monitoring, outcomes, revenue
+from trialscope.plans import attribution, monitoring, outcomes, revenue
 from trialscope.sources.tables import SCHEMAS, Tables
 
 
@@ -83,3 +83,21 @@ def test_profile_covers_every_column(spark, odd):
     rows = monitoring.raw_table_profile(spark, odd).collect()
     assert {(r.table_name, r.column_name) for r in rows} == {(name, f.name) for name, schema in SCHEMAS.items() for f in schema}
     assert all(r.distinct_count <= 1.1 * (r.row_count - r.null_count) + 1 for r in rows)
+
+
+def test_qualified_companies_carry_their_last_finish_by_server_time(spark):
+    def finish(client, server, device):
+        return {**_event(1, client, "ac-setup-finished-backend"), "stream": "mql", "event_timestamp": server, "device_category": device}
+
+    def front_end(when):
+        return {**_event(1, when, "ac-wizard-completed"), "stream": "attribution"}
+
+    sign_up = {"id_product": 2, "app_version": "colombia", "event_type": "LOGO", "id_date_registration": 20250910}
+    company = {"appversion": "colombia", "registration_date": _time(9, 10)}
+    tables = _tables(
+        spark, sign_ups=[{"id_company": 1, **sign_up}, {"id_company": 2, **sign_up}],
+        companies=[{"id_company": 1, "profile": "entrepreneur", **company}, {"id_company": 2, "profile": "smb", **company}],
+        product_events=[finish(_time(9, 12), _time(9, 11), "mobile"), finish(_time(9, 11), _time(9, 13), "desktop"),
+                        front_end(_time(9, 15)), front_end(_time(9, 14))])
+    row, = attribution.mql_attribution(spark, tables).collect()
+    assert (row.id_company, row.onb_finished_time, row.onb_finished_device, row.onb_finished_frontend_date) == (1, _time(9, 11), "pc", _day(9, 14))

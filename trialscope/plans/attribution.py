@@ -366,32 +366,36 @@ def user_attributes(spark: SparkSession, source: "str | Tables", *, start: D = D
 
 def mql_attribution(spark: SparkSession, source: "str | Tables", *, start: D = D(2025, 9, 1),
                     country: str = "colombia", product_id: int = vocab.ACCOUNTING_PRODUCT,
-                    profile: str = "smb", finish_event: str = vocab.SETUP_FINISHED_BACKEND) -> DataFrame:
+                    profile: str = "entrepreneur", finish_event: str = vocab.SETUP_FINISHED_BACKEND,
+                    front_end_finish_event: str = vocab.WIZARD_COMPLETED) -> DataFrame:
     """Marketing-qualified attribution of small companies: channel group, size band, device, finish, demo.
 
-    The finish is the latest back-end onboarding event of the company (with
-    its device class); the demo is the company's first demo period.
+    The finish is the back-end onboarding event that the server logged last (with
+    its device class), next to the first day on which the front end reported one;
+    the demo is the company's first demo period.
     """
     t = as_tables(spark, source)
     co = companies_current(spark, t)
-    smb = co.filter(co.profile == profile).select("id_company", F.col("profile").alias("company_profile"))
-    base = first_sign_ups(t, product_id=product_id, country=country, start=start).join(smb, "id_company", "inner")
+    chosen = co.filter(co.profile == profile).select("id_company", F.col("profile").alias("company_profile"))
+    base = first_sign_ups(t, product_id=product_id, country=country, start=start).join(chosen, "id_company", "inner")
     chan = acquisition_channel(spark, t, product_id=product_id, country=country, small_scale=True)
     size = employee_band(spark, t).select("id_company", "employee_band")
     device = registration_device(spark, t)
     ev = t.product_events
     fin = ev.filter((ev.stream == "mql") & (ev.event_name == finish_event))
     latest = fin.groupBy("id_company").agg(F.max(F.struct(
-        "event_time", F.col("event_timestamp"), F.col("device_category"))).alias("_f"))
+        "event_timestamp", "event_time", "device_category")).alias("_f"))
     latest = latest.select("id_company", F.col("_f.event_time").alias("onb_finished_time"),
                            F.when(F.col("_f.device_category") == "desktop", "pc")
                            .when(F.col("_f.device_category") == "mobile", "mobile").otherwise("other")
                            .alias("onb_finished_device"))
+    front_end = (ev.filter((ev.stream == "attribution") & (ev.event_name == front_end_finish_event) & (ev.id_product == product_id))
+                 .groupBy("id_company").agg(F.to_date(F.min("event_time")).alias("onb_finished_frontend_date")))
     demo = first_demo_period(spark, t, product_id=product_id)
     buy = purchases(t, product_id=product_id)
-    out = (base.join(chan, "id_company", "left").join(size, "id_company", "left")
+    out = (base.join(front_end, "id_company", "left").join(chan, "id_company", "left").join(size, "id_company", "left")
            .join(device, "id_company", "left").join(latest, "id_company", "left")
            .join(demo, "id_company", "left").join(buy, "id_company", "left"))
     return out.select("id_company", "country", "sign_up_date", "company_profile", "segment_type_onb",
                       "channel_name", "channel_group", "employee_band", "sign_up_device", "onb_finished_time",
-                      "onb_finished_device", "demo_internal_name", "demo_start", "demo_end", "purchase_date")
+                      "onb_finished_device", "onb_finished_frontend_date", "demo_internal_name", "demo_start", "demo_end", "purchase_date")

@@ -11,7 +11,7 @@ from trialscope import vocab
 from trialscope.functions import channel_group, in_list, month_start, parse_date_key, safe_ratio
 from trialscope.operators.ranking import first_per_key
 from trialscope.plans.attributes import acquisition_channel, registration_device
-from trialscope.sources.ingest import event_ingest
+from trialscope.sources.ingest import event_ingest, valid_events_of
 from trialscope.sources.tables import Tables, as_tables
 
 
@@ -21,7 +21,7 @@ def conversion_funnel(spark: SparkSession, source: "str | Tables", *, product_id
     """Per sign-up month and country: new companies, and how many finished onboarding, qualified and paid.
 
     Stage flags are computed once per company (a partial aggregate over the
-    clean events), then joined to the cohort.
+    valid events, whose copies change no flag), then joined to the cohort.
     """
     t = as_tables(spark, source)
     su = t.sign_ups
@@ -29,7 +29,7 @@ def conversion_funnel(spark: SparkSession, source: "str | Tables", *, product_id
     cohort = (su.filter((su.id_product == product_id) & (su.event_type == "LOGO"))
               .select("id_company", F.col("app_version").alias("country"), month.alias("sign_up_month"))
               .filter(F.col("sign_up_month").isNotNull()).distinct())
-    ev = event_ingest(spark, t).filter(F.col("id_product") == product_id)
+    ev = valid_events_of(t.product_events).filter(F.col("id_product") == product_id)
     stages = ev.groupBy("id_company").agg(
         F.max((F.col("event_name") == finish_event).cast("int")).alias("_finished"),
         F.max(in_list("event_name", pql_events).cast("int")).alias("_qualified"))

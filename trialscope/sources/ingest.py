@@ -37,13 +37,18 @@ def bad_event(df: DataFrame) -> Column:
             | (_strip(F.col("event_name")) == ""))
 
 
+def valid_events_of(raw: DataFrame, old_text: str = vocab.OLD_NAME_TEXT,
+                    new_text: str = vocab.NEW_NAME_TEXT) -> DataFrame:
+    """The raw event rows that can be keyed, with normalised names; copies from several streams stay."""
+    name = F.replace(_strip(F.col("event_name")), F.lit(old_text), F.lit(new_text))
+    return raw.filter(~bad_event(raw)).select(
+        "id_company", "id_product", name.alias("event_name"), "event_time", "loaded_at", "stream")
+
+
 def clean_events_of(raw: DataFrame, old_text: str = vocab.OLD_NAME_TEXT,
                     new_text: str = vocab.NEW_NAME_TEXT) -> DataFrame:
     """Validate, normalise and de-duplicate raw event rows (any subset of the raw table)."""
-    good = raw.filter(~bad_event(raw))
-    name = F.replace(_strip(F.col("event_name")), F.lit(old_text), F.lit(new_text))
-    keyed = good.select("id_company", "id_product", name.alias("event_name"), "event_time", "loaded_at", "stream")
-    return (keyed.groupBy(*EVENT_KEY)
+    return (valid_events_of(raw, old_text, new_text).groupBy(*EVENT_KEY)
             .agg(F.min("loaded_at").alias("first_loaded_at"),
                  F.array_sort(F.collect_set("stream")).alias("streams")))
 
