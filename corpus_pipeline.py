@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trialscope.llm.lines import drop_repeated_lines
 from trialscope.llm.near_duplicates import near_duplicates
-from trialscope.llm.packing import pack_pieces, token_pieces
+from trialscope.llm.packing import packed_sequences
 from trialscope.llm.personal_data import mask_personal_data
 from trialscope.llm.text_quality import classify_quality, trusted_documents
 from trialscope.session import checkpoint_dir
@@ -46,8 +46,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of each document stands in the training sequences, with a checksum of its token ids."""
-    return pack_pieces(token_pieces(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """Training sequences of token ids, each with the places of the documents in it."""
+    return packed_sequences(docs)
 
 
 STAGES = [
@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the ``documents`` table in ``folder``; returns the packed pieces."""
+    """All stages over the ``documents`` table in ``folder``; returns the packed sequences."""
     shared = f"{checkpoint_dir(spark) or tempfile.mkdtemp(prefix='corpus-')}/corpus-{uuid.uuid4().hex}"
     docs = load(spark, folder, "documents")
     for name, stage in STAGES:

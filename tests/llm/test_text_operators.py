@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from trialscope.llm import chunks, licenses, lines, near_duplicates, packing, personal_data, text_quality, tokens, warc
 
 WORDS = "the cat sat on a mat while seven dogs slept under old trees near some quiet river bank at noon".split()
@@ -91,6 +92,18 @@ def test_pieces_fill_sequences_without_gaps(docs):
     assert len(sequences) <= -(-sum(r.length for r in packed) // 64) + 1
 
 
+def test_packing_stage_writes_the_ids_of_every_document(spark, docs, tokenizer):
+    expected = sorted([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in [*_texts(), "no id", "no id"])
+    again = docs.union(docs.filter("doc_id is null"))
+    found: dict[tuple, list[int]] = {}
+    for r in corpus_pipeline.pack_sequences(spark, again, "").collect():
+        assert r.length == len(r.ids) <= packing.SEQUENCE_TOKENS and sum(p.length for p in r.pieces) == r.length
+        for p in r.pieces:
+            key = (p.doc_id, (r.sequence_id, p.offset) if p.doc_id is None else 0)
+            found.setdefault(key, []).append((p.piece, r.ids[p.offset:p.offset + p.length]))
+    assert sorted([i for _, part in sorted(parts) for i in part] for parts in found.values()) == expected
+
+
 def test_fullest_sequence_closes_first():
     places = list(packing.best_fit([6, 8, 7, 2, 4], 10, 2))
     assert places[3] == (2, 7) and places[4] == (0, 6)  # 8 was closed to open 7

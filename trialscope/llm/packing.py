@@ -4,8 +4,8 @@ Every document becomes the ids of its text and an end mark; only documents longe
 than a sequence are cut. The pieces are then packed by online best fit with a
 fixed number of open sequences: a piece goes where it leaves the least room, the
 open sequences are found through a bitset keyed by free space, and when all are
-open and none has room, the fullest is closed. Packing reads only lengths, so no
-ids move between machines.
+open and none has room, the fullest is closed. Packing reads only lengths; the ids
+follow once the places are known.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +121,34 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_sequenc
     return dealt.groupBy("_group").applyInArrow(pack, f"{fields}, sequence_id long, offset long")
 
 
+def packed_sequences(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, end_id: int = 0,
+                     vocabulary: str | None = None) -> DataFrame:
+    """The training sequences themselves, one row each.
+
+    Reads ``doc_id`` and ``text``. Returns ``sequence_id, length, ids, pieces``:
+    ``ids`` are the token ids of all pieces one after the other, and ``pieces`` says
+    for each its ``offset`` in the sequence, ``doc_id``, ``piece``, ``start`` and
+    ``length``.
+    """
+    # The number tells pieces apart even where rows repeat or have no doc_id.
+    pieces = materialize(token_pieces(docs, capacity, end_id, vocabulary).withColumn("number", F.monotonically_increasing_id()))
+    places = pack_pieces(pieces.select("number", "length"), capacity).drop("length")
+    held = F.array_sort(F.collect_list(F.struct("offset", "number", "doc_id", "piece", "start", "length", "ids")))
+    sequences = pieces.join(places, "number").groupBy("sequence_id").agg(held.alias("held"))
+    place = F.transform("held", lambda p: F.struct(p["offset"].alias("offset"), p["doc_id"].alias("doc_id"), p["piece"].alias("piece"),
+                                                   p["start"].alias("start"), p["length"].alias("length")))
+    joined = sequences.select("sequence_id", place.alias("pieces"), F.col("held.ids").alias("parts"))
+
+    def join_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.frombuffer(b"".join(parts), "<i4") for parts in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(i) for i in ids], pa.int64()), pa.array(ids, pa.list_(pa.int32())), batch.column(1)],
+                ["sequence_id", "length", "ids", "pieces"])
+
+    return joined.mapInArrow(join_ids, f"sequence_id long, length long, ids array<int>, pieces {dict(joined.dtypes)['pieces']}")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence.
 
