@@ -5,9 +5,8 @@ of neighbouring retained values are the keys of inverted lists. Documents with
 equal sets are one class with one representative, so groups of copies cost a row
 each. Every list is first measured against its most central member. That joins
 most of a group, and because set distance is a metric, the distances to the centre
-rule out most of what is left: only members still apart are compared, first by the
-sketch of their union and then on the full sets, inside the join. Linked documents
-form components.
+rule out most of what is left: only members still apart are compared, on the full
+sets, inside the join. Linked documents form components.
 """
 
 from __future__ import annotations
@@ -34,8 +33,7 @@ RUNS = 64        # keys of a long document
 SHORT = 50       # sets up to this size also get exact keys
 LONG = 40        # sets from this size on get runs
 SKETCH = 96      # retained values by which a pair is estimated
-LIKELY = 0.72    # share of common retained values; a pair at the limit has 0.89 on average and less than this once in a million
-RELATED = 0.35   # the same for pairs whose distance is worth knowing
+RELATED = 0.35   # share of common retained values from which a pair's distance is worth knowing
 NEAR = 0.6       # members further than this from the centre also meet in the single lists
 
 
@@ -140,8 +138,7 @@ def _left_links(members: DataFrame, measured: DataFrame, groups: DataFrame, sets
     apart = ((F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("joined")) | (F.col("doc_a") < F.col("doc_b")))
              & (F.coalesce(F.abs(F.col("distance_a") - F.col("distance_b")), F.lit(0.0)) <= limit)
              & (100 * F.least(F.size("set_a"), F.size("set_b")) >= percent * F.greatest(F.size("set_a"), F.size("set_b"))))
-    return (a.join(b, (a["near"] == b["near"]) & (a["block"] == b["block"]) & apart
-                   & _estimated("set_a", "set_b", LIKELY) & _similar("set_a", "set_b", percent))
+    return (a.join(b, (a["near"] == b["near"]) & (a["block"] == b["block"]) & apart & _similar("set_a", "set_b", percent))
             .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
 
 
