@@ -138,6 +138,17 @@ def test_personal_data_is_masked_and_learned_from_its_context(spark):
     assert masked[5] == masked[90] == "please call # now" and masked[91] is None and masked[92] == ""
 
 
+def test_numbers_are_learned_after_one_word_after_other_numbers_and_in_groups(spark):
+    # Made-up numbers: "tel" always announces a phone.
+    rows = [(n, f"tel +1 (222) 333-44{n:02d} now") for n in range(60)]
+    odd = {90: "Tel 12345678", 91: "tel 5550101 tel 5550102", 92: "tel (555) 123-4567.", 93: "my tel" + " " * 200 + "5550103 x",
+           94: "room 12 tel 555 01 04, 7 days", 95: "tel 5550105 10.0.0.1"}
+    docs = spark.createDataFrame([*rows, *odd.items(), (91, odd[91])], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs, "#").collect()}
+    assert {n: masked[n] for n in odd} == {90: "Tel #", 91: "tel # tel #", 92: "tel #.", 93: "my tel" + " " * 200 + "# x",
+                                           94: "room 12 tel #, 7 days", 95: "tel # #"}
+
+
 def test_odd_texts_are_rejected_and_plain_ones_kept(spark):
     rng = np.random.default_rng(5)
     rows = [(n, " ".join(rng.choice(WORDS, 80)) + ".", "en" if n % 2 else None) for n in range(80)]

@@ -27,6 +27,9 @@ KINDS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 
 # Any token with a digit.
 TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# Tokens of digits, brackets and signs that follow each other are groups of one number, unless a mark ends the first.
+GROUP = r"^[(+]*+[0-9][0-9()+./-]*+(?<![.])$"
+LAST_GROUP = r"^[(+]*+[0-9][0-9()+./-]*+[.,;:!?)\]}'\"]*+$"
 
 ROUNDS = 3
 TRUST = 0.9      # share of a context's tokens that must be of one kind
@@ -61,30 +64,46 @@ def _matches(texts: DataFrame) -> DataFrame:
         return F.struct(F.lit(kind).alias("kind"), F.when(sign, pairs).alias("pairs"))
 
     kinds = F.explode(F.array(*(found(k, p) for k, p in (KINDS | {"token": TOKEN}).items()))).alias("found")
-    before = F.lower(F.regexp_extract(F.right("between", F.lit(80)), r"(\S+)\s+(\S+)\s*$", 0))
+    # The end of the text since the last match, however much space follows it.
+    space = F.when(F.right("between", F.lit(1)).rlike(r"\s"), " ").otherwise("")
+    near = F.concat(F.right(F.rtrim("between"), F.lit(80)), space)
     rows = (texts.filter(F.col("text").rlike("[0-9@]")).select("doc_id", "row", kinds)
             .select("doc_id", "row", "found.kind", F.posexplode("found.pairs").alias("number", "pair"))
             .select("doc_id", "row", "kind", "number", F.col("pair.between").alias("between"), F.col("pair.value").alias("value"))
             .filter(F.col("value").isNotNull())
             .select("doc_id", "row", "kind", "number", "value", F.char_length("between").alias("gap"), F.char_length("value").alias("size"),
-                    F.regexp_replace(F.trim(before), r"\s+", " ").alias("before")))
-    so_far = Window.partitionBy("doc_id", "row", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.col("gap") + F.col("size")).over(so_far)
-    return (rows.withColumn("end", end).withColumn("start", F.col("end") - F.col("size"))
-            .filter(_valid(F.col("kind"), F.col("value"))).drop("number", "gap", "size"))
+                    near.alias("near"), F.when(F.col("between").rlike(r"^\x20++$"), F.col("between")).alias("space")).distinct())
+    text = Window.partitionBy("doc_id", "row", "kind").orderBy("number")
+    end = F.sum(F.col("gap") + F.col("size")).over(text.rowsBetween(Window.unboundedPreceding, 0))
+    # Two matches back there are two words, if the text has them.
+    earlier = lambda name, back: F.lag(name, back, "").over(text)
+    reach = F.concat(F.right(earlier("value", 2), F.lit(80)), earlier("near", 1), F.right(earlier("value", 1), F.lit(80)), "near")
+    before = F.lower(F.regexp_extract(F.right(F.rtrim("reach"), F.lit(80)), r"(?:\S+\s+)?\S+\s*$", 0))
+    return (rows.withColumn("end", end).withColumn("reach", reach).withColumn("start", F.col("end") - F.col("size"))
+            .filter(_valid(F.col("kind"), F.col("value")))
+            .withColumn("before", F.regexp_replace(F.trim(before), r"\s+", " ")).drop("number", "gap", "size", "near", "reach"))
 
 
 def _apart(matches: DataFrame) -> DataFrame:
-    """Tokens that overlap no seed, without the punctuation after them."""
+    """Tokens that overlap no seed, groups of one number joined, without the punctuation after them."""
     text = Window.partitionBy("doc_id", "row").orderBy("start", "end")
     seed = F.col("kind") != "token"
     left = F.max(F.when(seed, F.col("end"))).over(text.rowsBetween(Window.unboundedPreceding, -1))
     right = F.min(F.when(seed, F.col("start"))).over(text.rowsBetween(1, Window.unboundedFollowing))
-    bare = F.regexp_replace("value", r"[.,;:!?)\]}'\"]+$", "")
-    return (matches.withColumn("left", left).withColumn("right", right)
-            .filter(~seed & (F.coalesce("left", F.lit(0)) <= F.col("start")) & (F.coalesce("right", F.col("end")) >= F.col("end")))
-            .withColumn("end", F.col("start") + F.char_length(bare)).withColumn("value", bare)
-            .filter(F.char_length("value") >= TOKEN_CHARS).drop("left", "right"))
+    alone = (matches.withColumn("left", left).withColumn("right", right)
+             .filter(~seed & (F.coalesce("left", F.lit(0)) <= F.col("start")) & (F.coalesce("right", F.col("end")) >= F.col("end"))))
+    follows = ((F.lag("end").over(text) + F.char_length("space") == F.col("start"))
+               & F.lag(F.col("value").rlike(GROUP)).over(text) & F.col("value").rlike(LAST_GROUP))
+    joined = (alone.withColumn("opens", ~F.coalesce(follows, F.lit(False)))
+              .withColumn("number", F.sum(F.col("opens").cast("int")).over(text))
+              .withColumn("part", F.when(F.col("opens"), F.col("value")).otherwise(F.concat("space", "value")))
+              .groupBy("doc_id", "row", "number")
+              .agg(F.min("start").alias("start"), F.min_by("before", "start").alias("before"),
+                   F.array_sort(F.collect_list(F.struct("start", "part"))).alias("parts")))
+    bare = F.regexp_replace(F.array_join("parts.part", ""), r"[.,;:!?)\]}'\"]+$", "")
+    return (joined.select("doc_id", "row", F.lit("token").alias("kind"), "start", "before", bare.alias("value"))
+            .withColumn("end", F.col("start") + F.char_length("value"))
+            .filter(F.char_length("value") >= TOKEN_CHARS))
 
 
 def _contexts(rows: DataFrame) -> DataFrame:
