@@ -122,3 +122,11 @@ def test_a_merge_that_stops_before_its_log_entry_changes_nothing(spark, odd, mon
     incremental.apply_batches(spark, raw, table, [second])
     both = raw.filter(F.to_date("loaded_at").isin([first, second]))
     assert _rows(table.read()) == _rows(ingest.clean_events_of(both))
+
+
+def test_events_without_a_time_stay_in_the_table(spark, tmp_path):
+    table = incremental.EventTable(spark, str(tmp_path / "table"))
+    rows = [(1, 2, "made up", None, None, ["a"]), (1, 2, "made up", dt.datetime(2024, 1, 5), None, ["a"])]
+    for _ in range(2):
+        table.merge(spark.createDataFrame(rows, incremental.CLEAN_EVENTS))
+    assert table.read().count() == 2

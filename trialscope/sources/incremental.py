@@ -71,7 +71,9 @@ class EventTable:
         if not wanted:
             return self.spark.createDataFrame([], CLEAN_EVENTS)
         files = self.spark.read.schema(f"{CLEAN_EVENTS}, version long, event_date date").parquet(self.data)
-        return files.filter(F.concat_ws("/", "version", "event_date").isin(wanted)).select(*CLEAN_EVENT_COLUMNS)
+        # Events without a time have no date, which the log gives as None.
+        date = F.coalesce(F.col("event_date").cast("string"), F.lit("None"))
+        return files.filter(F.concat_ws("/", "version", date).isin(wanted)).select(*CLEAN_EVENT_COLUMNS)
 
     def applied_batches(self) -> list[_dt.date]:
         """Load dates already merged."""
