@@ -132,8 +132,16 @@ def days_between(later: "str | Column", earlier: "str | Column") -> Column:
 
 
 def json_text(doc: "str | Column", key: str) -> Column:
-    """Text of a top-level JSON key; null for null, invalid JSON, missing key or JSON null."""
-    return F.get_json_object(col_of(doc), f"$.{key}")
+    """Text of a top-level JSON key; null for null, invalid JSON, missing key or JSON null.
+
+    The search for a key reads no further than it must and takes single quotes. So
+    the text must also parse as the only element of a list and as a value in an
+    object, which a broken text or one with more after its end never does.
+    """
+    text, strict = col_of(doc), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)) == 1
+    inside = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value string", strict)["value"].isNotNull()
+    return F.when(alone & inside, F.get_json_object(text, f"$.{key}"))
 
 
 def norm_email(email: "str | Column") -> Column:

@@ -169,20 +169,27 @@ COMPANY_COLUMNS = ("id_company", "appversion", "profile", "sector", "segment_typ
                    "registration_date", "employeesnumber", "phone")
 
 
-def companies_current(spark: SparkSession, source: "str | Tables") -> DataFrame:
-    """One current record per company from a master table holding conflicting versions.
+def ranked_records(companies: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The distinct records of the company master, and the order that puts a company's current record first.
 
     The latest registration wins; ties go to the most complete record, then to
-    the smallest text values in a fixed column order. ``versions`` counts the
-    company's distinct records (an aggregate, joined back).
+    the smallest text values in a fixed column order.
     """
-    co = as_tables(spark, source).companies.select(*COMPANY_COLUMNS).distinct()
     filled = sum(F.col(c).isNotNull().cast("int") for c in COMPANY_COLUMNS)
-    ranked = co.withColumn("_filled", filled)
-    order = [F.col("registration_date").desc_nulls_last(), F.col("_filled").desc()] + [
+    order = [F.col("registration_date").desc_nulls_last(), filled.desc()] + [
         F.col(c).asc_nulls_last() for c in ("profile", "sector", "segment_type_sales", "segment_type_onb",
                                             "employeesnumber", "phone", "appversion")]
-    current = first_per_key(ranked, ["id_company"], order).drop("_filled")
+    return companies.select(*COMPANY_COLUMNS).distinct(), order
+
+
+def companies_current(spark: SparkSession, source: "str | Tables") -> DataFrame:
+    """One current record per company from a master table holding conflicting versions.
+
+    ``ranked_records`` says which record is current. ``versions`` counts the
+    company's distinct records (an aggregate, joined back).
+    """
+    co, order = ranked_records(as_tables(spark, source).companies)
+    current = first_per_key(co, ["id_company"], order)
     versions = co.groupBy("id_company").agg(F.count(F.lit(1)).alias("versions"))
     return current.join(versions, "id_company").select(*COMPANY_COLUMNS, "versions")
 

@@ -72,6 +72,9 @@ SETUP_FINISHED_BACKEND = "ac-setup-finished-backend"
 ONBOARDING_EVENTS = (WIZARD_STARTED, PROFILE_COMPLETED, ROLE_CHOSEN, TAX_INFO_SAVED,
                      WIZARD_COMPLETED, SETUP_FINISHED_BACKEND)
 
+# Onboarding steps in the order in which the product shows them.
+ONBOARDING_STEPS = (WIZARD_STARTED, ROLE_CHOSEN, PROFILE_COMPLETED, TAX_INFO_SAVED, WIZARD_COMPLETED)
+
 # Onboarding milestones of the attribution tables: column -> event.
 MILESTONES = {
     "wizard_started": WIZARD_STARTED, "profile_completed": PROFILE_COMPLETED,
