@@ -35,27 +35,28 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     Rows that repeat a ``doc_id`` count as one document; rows without one stay as
     they are and count for nothing.
     """
-    docs = docs.drop("n_lines", "n_dropped").withColumn("text", F.coalesce("text", F.lit("")))
-    row = F.xxhash64("text").alias("row")
+    columns = docs.drop("n_lines", "n_dropped").columns
+    text = F.coalesce("text", F.lit(""))
+    # Each text is cut into lines here, once. Cut where its lines are picked, it would be cut again for every line.
+    cut = docs.select(F.col("doc_id").alias("doc"), F.xxhash64(text).alias("row"), F.split(text, "\n", -1).alias("lines"),
+                      F.struct(*(f"`{name}`" for name in columns if name != "text")).alias("rest"))
     key = ascii_lower(F.btrim("line", F.lit(BLANKS)))
-    lines = (docs.filter(F.col("doc_id").isNotNull())
-             .select("doc_id", row, F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
+    lines = (cut.filter(F.col("doc").isNotNull())
+             .select("doc", "row", F.posexplode("lines").alias("at", "line"))
              .filter(F.char_length("line") >= min_chars)
-             .select("doc_id", "row", "at", key.alias("key"))
+             .select("doc", "row", "at", key.alias("key"))
              .filter(F.char_length("key") >= min_chars)
-             .select("doc_id", "row", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")))
-    repeated = (lines.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
+             .select("doc", "row", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")))
+    repeated = (lines.groupBy("h1", "h2").agg(F.count_distinct("doc").alias("n"), F.max("doc").alias("keeper"))
                 .filter(F.col("n") >= min_docs).drop("n"))
-    lost = (lines.join(repeated, ["h1", "h2"]).filter(F.col("doc_id") != F.col("keeper"))
-            .groupBy(F.col("doc_id").alias("_doc"), F.col("row").alias("_row")).agg(F.collect_set("at").alias("_lost")))
-    split = F.split("text", "\n", -1)
-    places = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "_lost")
-    kept = (F.when(F.col("_lost").isNull(), F.col("text"))
-            .otherwise(F.array_join(F.transform(places, lambda i: F.get(split, i)), "\n")))
-    return (docs.join(lost, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_row")), "left")
-            .select(*(kept.alias("text") if name == "text" else F.col(f"`{name}`") for name in docs.columns),
-                    F.size(split).cast("long").alias("n_lines"),
-                    F.coalesce(F.size("_lost"), F.lit(0)).cast("long").alias("n_dropped")))
+    lost = (lines.join(repeated, ["h1", "h2"]).filter(F.col("doc") != F.col("keeper"))
+            .groupBy("doc", "row").agg(F.collect_set("at").alias("lost")))
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("lost", F.array().cast("array<int>")))
+    kept = F.when(F.col("lost").isNull(), F.col("lines")).otherwise(F.transform(places, lambda at: F.get("lines", at)))
+    return (cut.join(lost, ["doc", "row"], "left")
+            .select(*(F.array_join(kept, "\n").alias("text") if name == "text" else F.col(f"rest.`{name}`") for name in columns),
+                    F.size("lines").cast("long").alias("n_lines"),
+                    F.coalesce(F.size("lost"), F.lit(0)).cast("long").alias("n_dropped")))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
