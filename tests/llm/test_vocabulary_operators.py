@@ -107,7 +107,7 @@ def test_divergence_equals_a_plain_count(spark, monkeypatch):
     rows = _texts_by_source()
     docs = spark.createDataFrame([(*r, 1) for r in rows], "lang string, source string, text string, place int")
     for terms, held, block in ((20_000, 300_000, 4_000_000), (7, 20, 50)):
-        for name, value in (("RANGE_TERMS", terms), ("HELD_TERMS", held), ("BLOCK_BYTES", block)):
+        for name, value in (("RANGE_TERMS", terms), ("HELD_TERMS", held), ("HELD_WORDS", 10 * held), ("BLOCK_BYTES", block)):
             monkeypatch.setattr(source_divergence, name, value)
         found = source_divergence.source_divergence(docs, top=9).collect()
         assert len(found) == len({tuple(r) for r in found}) and {tuple(r) for r in found} == _divergence(rows, 9)

@@ -11,77 +11,123 @@ Shares are whole numbers of billionths and all arithmetic is exact.
 
 from __future__ import annotations
 
-import re
+import functools
+import posixpath
 from bisect import bisect_right
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import dataset, fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialscope.llm.transducer import Transducer, minimal_transducer
 from trialscope.session import materialize
+from trialscope.sources.incremental import run_folder
 from trialscope.sources.tables import load
 
-TERM = re.compile(rb"[a-z\x80-\xff]+")
-BETWEEN = re.compile(rb"[^a-z\x80-\xff]")
+# A to Z in lower case, letters and anything outside ASCII as they are, a space for all other bytes.
+WORD_BYTES = bytes(byte if chr(byte).islower() or byte > 0x7F else 0x20 for byte in bytes(range(256)).lower())
 SCALE = 1_000_000_000
 RANGE_TERMS = 20_000       # terms of one transducer
-HELD_TERMS = 300_000       # counts that a task holds before it passes them on
+HELD_TERMS = 300_000       # different terms that a task adds up before it passes their counts on
+HELD_WORDS = 4_000_000     # words, likewise
 BLOCK_BYTES = 4_000_000    # text that is cut into words at once
 
-_COUNTED = "lang string, source string, term binary, n long"
-
 
 def _terms(text: str | None) -> Iterator[list[bytes]]:
     """The words of a text, block by block: letters and anything outside ASCII, A to Z in lower case."""
-    raw = (text or "").encode().lower()
+    raw = (text or "").encode().translate(WORD_BYTES)
     start = 0
     while start < len(raw):
-        end = BETWEEN.search(raw, start + BLOCK_BYTES)
-        end = end.start() if end else len(raw)
-        yield TERM.findall(raw, start, end)
+        end = raw.find(b" ", start + BLOCK_BYTES)
+        end = end if end >= 0 else len(raw)
+        yield raw[start:end].split()
         start = end
 
 
-def _counted(add: Callable[[Counter, str | None], None], by_source: bool):
-    """A function for ``mapInArrow`` that adds up the words of all texts of a language, or of each of its sources."""
-    def passed_on(held: dict[tuple[str, str], Counter]) -> Iterator[pa.RecordBatch]:
-        for (lang, source), counts in held.items():
-            names = [pa.array([name] * len(counts), pa.string()) for name in (lang, source)]
-            yield pa.RecordBatch.from_arrays([*names, pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
-                                             ["lang", "source", "term", "n"])
+class _Tally:
+    """Counts of terms by source within one language."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[str, str], Counter] = {}
-        size = 0
-        for batch in batches:
-            for lang, source, text in zip(*batch.columns, strict=True):
-                counts = held.setdefault((lang.as_py(), source.as_py() if by_source else ""), Counter())
-                size -= len(counts)
-                add(counts, text.as_py())
-                size += len(counts)
-                if size > HELD_TERMS:
-                    yield from passed_on(held)
-                    held, size = {}, 0
-        yield from passed_on(held)
+    def __init__(self) -> None:
+        self.numbers: dict[bytes, int] = defaultdict(count().__next__)
+        self.sources: list[str] = []
+        self.words: list[np.ndarray] = []
+        self.held = 0
+
+    def add(self, source: str, terms: Iterable[bytes], size: int) -> None:
+        if self.sources[-1:] != [source]:
+            self.sources.append(source)
+        numbers = np.fromiter(map(self.numbers.__getitem__, terms), np.int64, size)
+        self.words.append(numbers + ((len(self.sources) - 1) << 32))
+        self.held += size
+
+    def full(self) -> bool:
+        return len(self.numbers) > HELD_TERMS or self.held > HELD_WORDS
+
+    def counts(self) -> tuple[pa.Array, pa.Array, np.ndarray, pa.Array]:
+        """Source, term, number of the term and count, for each source and term."""
+        both, n = np.unique(np.concatenate([*self.words, np.zeros(0, np.int64)]), return_counts=True)
+        numbers = both & 0xFFFFFFFF
+        return (pa.array(self.sources, pa.string()).take(pa.array(both >> 32)), pa.array(list(self.numbers), pa.binary()).take(pa.array(numbers)),
+                numbers, pa.array(n, pa.int64()))
+
+
+def _rows_held(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many rows hold each term, added up by task; ``lang, text`` come sorted by language."""
+    tally, lang = _Tally(), None
+
+    def passed_on() -> pa.RecordBatch:
+        _, terms, _, n = tally.counts()
+        return pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), terms, n], ["lang", "term", "n"])
+
+    for batch in batches:
+        for row_lang, text in zip(*batch.columns, strict=True):
+            if tally.full() or row_lang != lang:
+                if lang is not None:
+                    yield passed_on()
+                tally, lang = _Tally(), row_lang
+            different = set().union(*_terms(text.as_py()))
+            tally.add("", different, len(different))
+    if lang is not None:
+        yield passed_on()
 
-    return count
 
+def _dealt(firsts: dict[str, list[bytes]], numbers: dict[str, int]):
+    """A function for ``mapInArrow``: how often each source uses each term, with the range that the term falls into.
 
-def _add_all(counts: Counter, text: str | None) -> None:
-    for block in _terms(text):
-        counts.update(block)
+    ``lang, source, text`` come sorted by language and source. Terms before all ranges of their language go.
+    """
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally, lang = _Tally(), None
 
+        def passed_on() -> pa.RecordBatch:
+            sources, terms, term_numbers, n = tally.counts()
+            at = np.array([bisect_right(firsts[lang], term) for term in tally.numbers], np.int64)[term_numbers]
+            dealt = pa.RecordBatch.from_arrays([pa.array(at + (numbers[lang] - 1), pa.int32()), sources, terms, n], ["range", "source", "term", "n"])
+            return dealt.filter(pa.array(at > 0))
+
+        for batch in batches:
+            for row_lang, source, text in zip(*(column.to_pylist() for column in batch.columns[:2]), batch.column(2), strict=True):
+                if row_lang not in firsts:
+                    continue
+                if tally.full() or row_lang != lang:
+                    if lang is not None:
+                        yield passed_on()
+                    tally, lang = _Tally(), row_lang
+                for block in _terms(text.as_py()):
+                    tally.add(source, block, len(block))
+        if lang is not None:
+            yield passed_on()
 
-def _add_once(counts: Counter, text: str | None) -> None:
-    counts.update(set().union(*_terms(text)))
+    return deal
 
 
 def _ranges(kept: DataFrame) -> DataFrame:
-    """``lang, first, size, arcs, target, before``: a transducer for each range of a language's sorted terms."""
+    """``lang, first, terms`` and a transducer, for each range of a language's sorted terms."""
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[bytes] = []
         lang = None
@@ -96,78 +142,67 @@ def _ranges(kept: DataFrame) -> DataFrame:
             yield range_of(lang, held)
 
     def range_of(lang: str, terms: list[bytes]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([{"lang": lang, "first": terms[0], "size": len(terms)}
+        return pa.RecordBatch.from_pylist([{"lang": lang, "first": terms[0], "terms": terms}
                                            | {name: part.tobytes() for name, part in minimal_transducer(terms)._asdict().items()}])
 
     return (kept.select("lang", "term").repartitionByRange("lang", "term").sortWithinPartitions("lang", "term")
-            .mapInArrow(build, "lang string, first binary, size long, arcs binary, target binary, before binary"))
+            .mapInArrow(build, "lang string, first binary, terms array<binary>, arcs binary, target binary, before binary"))
 
 
-def _dealt(counted: DataFrame, firsts: dict[str, list[bytes]], numbers: dict[str, int]) -> DataFrame:
-    """Counts with the number of the range that each term falls into; terms before all ranges go."""
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs, terms = batch.column(0).to_pylist(), batch.column(2).to_pylist()
-            at = [bisect_right(firsts.get(lang, ()), term) for lang, term in zip(langs, terms, strict=True)]
-            number = [numbers[lang] + k - 1 if k else None for lang, k in zip(langs, at, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(number, pa.int32()), *batch.columns], ["range", *batch.schema.names])
+@functools.lru_cache(maxsize=2)
+def _transducer(folder: str, number: int) -> Transducer:
+    files, root = fs.FileSystem.from_uri(folder)
+    row, = dataset.dataset(posixpath.join(root, f"range={number}"), filesystem=files, format="parquet").to_table(columns=list(Transducer._fields)).to_pylist()
+    return Transducer(*(np.frombuffer(part, np.int64) for part in row.values()))
 
-    return counted.mapInArrow(deal, f"range int, {_COUNTED}").filter(F.col("range").isNotNull())
 
+def _placed(folder: str):
+    """A function for ``mapInArrow`` that puts a term's place in its range for the term and drops terms that are not kept."""
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranges = batch.column("range").to_numpy()
+            for number in np.unique(ranges).tolist():
+                part = batch.filter(pa.array(ranges == number))
+                terms = part.column("term")
+                ends = np.frombuffer(terms.buffers()[1], np.int32)[terms.offset:terms.offset + len(terms) + 1]
+                places = _transducer(folder, number).places(np.frombuffer(terms.buffers()[2], np.uint8), ends[:-1], ends[1:])
+                found = pa.RecordBatch.from_arrays([part.column("range"), pa.array(places, pa.int32()), part.column("source"), part.column("n")],
+                                                   ["range", "place", "source", "n"])
+                yield found.filter(pa.array(places >= 0))
 
-def _placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of kept terms with their places. The transducer of a range comes before its counts."""
-    number, skipped, transducer = None, 0, None
-    for batch in batches:
-        ranges = batch.column("range").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(ranges)) + 1).tolist(), len(ranges)]
-        for start, end in zip(cuts, cuts[1:]):
-            part = batch.slice(start, end - start)
-            if end > start and ranges[start] != number:
-                number, skipped = ranges[start], part.column("n")[0].as_py()
-                transducer = Transducer(*(np.frombuffer(part.column(name)[0].as_py(), np.int64) for name in Transducer._fields))
-                part = part.slice(1)
-            terms = pa.concat_arrays([part.column("term")])  # a copy without what the slice left out
-            if not len(terms):
-                continue
-            ends = np.frombuffer(terms.buffers()[1], np.int32)[terms.offset:terms.offset + len(terms) + 1]
-            places = transducer.places(np.frombuffer(terms.buffers()[2], np.uint8), ends[:-1], ends[1:])
-            kept = pa.array(places >= 0)
-            yield pa.RecordBatch.from_arrays([*(part.column(name) for name in ("lang", "source", "term", "n")), pa.array(places + skipped)],
-                                             ["lang", "source", "term", "n", "place"]).filter(kept)
+    return place
 
 
 def kept_term_counts(docs: DataFrame, min_docs: int = 3) -> tuple[DataFrame, DataFrame]:
-    """How often each source uses each kept term, and the number of kept terms of each language.
+    """How often each source uses each kept term, and the kept terms.
 
     Reads ``lang``, ``source`` and ``text``, nulls as empty. A language keeps the terms
-    that at least ``min_docs`` of its rows hold. Returns ``lang, source, place, term, n``
-    for counts over 0, ``place`` being the term's place among the sorted kept terms of its
-    language, and ``lang, kept``.
+    that at least ``min_docs`` of its rows hold. Returns ``lang, range, place, source, n``
+    for counts over 0, and ``lang, range, place, term``. Terms of a language sort by
+    range and place.
     """
+    spark = docs.sparkSession
     texts = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source")), "text")
-    kept = materialize(texts.mapInArrow(_counted(_add_once, False), _COUNTED).groupBy("lang", "term").agg(F.sum("n").alias("docs"))
-                       .filter(F.col("docs") >= min_docs))
-    ranges = materialize(_ranges(kept))
+    # Sorted where they are, without a shuffle, so that a task adds up one source after the other.
+    held = texts.select("lang", "text").sortWithinPartitions("lang").mapInArrow(_rows_held, "lang string, term binary, n long")
+    ranges = materialize(_ranges(materialize(held.groupBy("lang", "term").agg(F.sum("n").alias("docs")).filter(F.col("docs") >= min_docs))))
     firsts: dict[str, list[bytes]] = {}
     numbers: dict[str, int] = {}
-    skipped: list[tuple] = []
-    held = 0
+    numbered: list[tuple] = []
     # One short row for each RANGE_TERMS kept terms.
-    for number, row in enumerate(ranges.select("lang", "first", "size").orderBy("lang", "first").toLocalIterator()):
-        if row.lang not in firsts:
-            firsts[row.lang], numbers[row.lang], held = [], number, 0
-        firsts[row.lang].append(bytes(row.first))
-        skipped.append((number, row.lang, bytes(row.first), held))
-        held += row.size
-    places = docs.sparkSession.createDataFrame(skipped, "range int, lang string, first binary, n long")
-    counted = _dealt(texts.mapInArrow(_counted(_add_all, True), _COUNTED), firsts, numbers)
-    met = (ranges.join(places, ["lang", "first"]).select("range", "lang", "n", *Transducer._fields)
-           .unionByName(counted, allowMissingColumns=True))
-    placed = (met.repartitionById(max(1, len(skipped)), "range").sortWithinPartitions("range", F.col("arcs").isNull())
-              .mapInArrow(_placed, f"{_COUNTED}, place long"))
-    return (placed.groupBy("lang", "source", "place", "term").agg(F.sum("n").alias("n")),
-            kept.groupBy("lang").agg(F.count("*").alias("kept")))
+    for number, row in enumerate(ranges.select("lang", "first").orderBy("lang", "first").toLocalIterator()):
+        numbers.setdefault(row.lang, number)
+        firsts.setdefault(row.lang, []).append(bytes(row.first))
+        numbered.append((row.lang, bytes(row.first), number))
+    order = F.broadcast(spark.createDataFrame(numbered, "lang string, first binary, range int"))
+    folder = run_folder(spark, "vocabulary")
+    written = ranges.join(order, ["lang", "first"]).drop("first")
+    written.write.partitionBy("range").parquet(folder)
+    vocabulary = spark.read.schema(written.schema).parquet(folder).select("lang", "range", F.posexplode("terms").alias("place", "term"))
+    counts = (texts.sortWithinPartitions("lang", "source").mapInArrow(_dealt(firsts, numbers), "range int, source string, term binary, n long")
+              .repartitionById(max(1, len(numbered)), "range").mapInArrow(_placed(folder), "range int, place int, source string, n long")
+              .groupBy("range", "place", "source").agg(F.sum("n").alias("n")).join(order.drop("first"), "range"))
+    return counts, vocabulary
 
 
 def _whole(number: Column, by: Column) -> Column:
@@ -193,26 +228,26 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200) -> Dat
     over all kept terms. Part ``term`` has the ``top`` terms that the group uses more than
     its language does. Ranks go by value from 1, ties by the item's code points.
     """
-    counts, sizes = kept_term_counts(docs, min_docs)
+    counts, vocabulary = kept_term_counts(docs, min_docs)
     counts = materialize(counts)
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("used"))
-    groups = (docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source"))).distinct()
-              .join(totals, ["lang", "source"], "left").join(sizes, "lang", "left").na.fill(0, ["total", "used", "kept"])
-              .withColumn("p0", _share(F.lit(0), F.col("total"), F.col("kept"))))
-    groups = materialize(groups)
-    shares = materialize(counts.join(groups, ["lang", "source"])
-                         .select("lang", "source", "place", "term", "n", "p0", _share(F.col("n"), F.col("total"), F.col("kept")).alias("p")))
-    return _terms_apart(shares, groups, top).unionByName(_pairs(shares, groups))
-
-
-def _terms_apart(shares: DataFrame, groups: DataFrame, top: int) -> DataFrame:
-    langs = groups.groupBy("lang", "kept").agg(F.sum("total").alias("total"))
-    whole = (shares.groupBy("lang", "place").agg(F.sum("n").alias("n")).join(langs, "lang")
-             .select("lang", "place", _share(F.col("n"), F.col("total"), F.col("kept")).alias("q")))
-    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "place")
-    return (shares.join(whole, ["lang", "place"]).filter(F.col("p") > F.col("q"))
-            .select("lang", "source", "place", "term", _difference(F.col("p"), F.col("q")).alias("value"))
+    sizes = totals.groupBy("lang").agg(F.sum("total").alias("lang_total")).join(vocabulary.groupBy("lang").agg(F.count("*").alias("kept")), "lang")
+    groups = materialize(
+        docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source"))).distinct()
+        .join(totals, ["lang", "source"], "left").join(sizes, "lang", "left").na.fill(0, ["total", "used", "lang_total", "kept"])
+        .withColumn("p0", _share(F.lit(0), F.col("total"), F.col("kept"))))
+    in_lang = F.sum("n").over(Window.partitionBy("range", "place"))
+    shares = materialize(counts.withColumn("in_lang", in_lang).join(groups, ["lang", "source"])
+                         .select("lang", "source", "range", "place", "p0", _share(F.col("n"), F.col("total"), F.col("kept")).alias("p"),
+                                 _share(F.col("in_lang"), F.col("lang_total"), F.col("kept")).alias("q")))
+    return _terms_apart(shares, vocabulary, top).unionByName(_pairs(shares.drop("q"), groups.drop("total", "lang_total")))
+
+
+def _terms_apart(shares: DataFrame, vocabulary: DataFrame, top: int) -> DataFrame:
+    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "range", "place")
+    return (shares.filter(F.col("p") > F.col("q")).select("lang", "source", "range", "place", _difference(F.col("p"), F.col("q")).alias("value"))
             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+            .join(vocabulary.drop("lang"), ["range", "place"])
             .select("lang", "source", F.lit("term").alias("part"), F.decode("term", "utf-8").alias("item"), "value", "rank"))
 
 
@@ -232,12 +267,12 @@ def _pairs(shares: DataFrame, groups: DataFrame) -> DataFrame:
     for name, other, value in (("a", b, _difference(F.col("p_a"), F.col("p0_b"))), ("b", a, _difference(F.col("p0_a"), F.col("p_b")))):
         alone.append(side(alike, name).join(other, "lang").filter(F.col("source_a") != F.col("source_b"))
                      .select("lang", "source_a", "source_b", (F.col(f"terms_{name}") * value).alias("value")))
-    used = shares.select("lang", "place", "source", "p", "p0")
     corrected = lambda p, p0, q, q0: F.sum(_difference(F.col(p), F.col(q)) - _difference(F.col(p), F.col(q0))
                                            - _difference(F.col(p0), F.col(q)) + _difference(F.col(p0), F.col(q0)))
     ways = F.array(*(F.struct(F.col(one).alias("source_a"), F.col(other).alias("source_b"), F.col(value).alias("value"))
                      for one, other, value in (("source_a", "source_b", "there"), ("source_b", "source_a", "back"))))
-    both = (side(used, "a").join(side(used, "b").withColumnRenamed("place_b", "place_a"), ["lang", "place_a"])
+    same = (F.col("range_a") == F.col("range_b")) & (F.col("place_a") == F.col("place_b"))
+    both = (side(shares, "a").join(side(shares, "b").withColumnRenamed("lang", "lang_b"), same)
             .filter(F.col("source_a") < F.col("source_b")).groupBy("lang", "source_a", "source_b")
             .agg(corrected("p_a", "p0_a", "p_b", "p0_b").alias("there"), corrected("p_b", "p0_b", "p_a", "p0_a").alias("back"))
             .select("lang", F.inline(ways)))
