@@ -149,6 +149,48 @@ def test_numbers_are_learned_after_one_word_after_other_numbers_and_in_groups(sp
                                            94: "room 12 tel #, 7 days", 95: "tel # #"}
 
 
+def test_learned_numbers_lead_to_new_contexts(spark):
+    # Made-up numbers: "tel" announces phones, and "ring" only ever stands before numbers known from "tel".
+    rows = [(n, f"tel +1 (222) 333-44{n:02d} now") for n in range(60)] + [(100 + n, f"tel 55501{n:02d} x") for n in range(30)]
+    rows += [(200 + n, f"ring 55501{n:02d} x") for n in range(30)] + [(300, "ring 7770199 x"), (301, "room 7770199 x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs, "#").collect()}
+    assert [masked[n] for n in (0, 100, 229, 300, 301)] == ["tel # now", "tel # x", "ring # x", "ring # x", "room 7770199 x"]
+
+
+def test_fixed_patterns_are_the_plain_ones(spark):
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)",
+             "card": r"[0-9](?:[ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+
+    def luhn(digits: str) -> bool:
+        doubled = [int(c) * (1 + n % 2) for n, c in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    def valid(kind: str, value: str) -> bool:
+        digits = re.sub("[^0-9]", "", value)
+        return {"email": True, "ip": kind == "ip" and all(int(part) <= 255 for part in value.split(".")),
+                "card": 16 <= len(digits) <= 19 and luhn(digits), "phone": 8 <= len(digits) <= 15}[kind]
+
+    # Random texts, made up from characters that the patterns care about.
+    rng = np.random.default_rng(8)
+    parts = ["a@b.c", "1.2.3.4", "+1 222 333 44", "4111 1111 1111 1111", "é", *"@..--+%_ ()\n0123456789aZ"]
+    texts = ["".join(rng.choice(parts, 60)) for _ in range(300)]
+    found = {n: set() for n in range(300)}
+    for r in personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).filter("seed").collect():
+        found[r.doc_id].add((r.kind, r.start, r.end))
+    for n, text in enumerate(texts):
+        assert found[n] == {(kind, *m.span()) for kind, pattern in plain.items() for m in re.finditer(pattern, text) if valid(kind, m[0])}, text
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    lines_of = lambda doc, n: "\n".join(f"a common line number {k}" if k % 2 else f"write to a{k}@d{doc}.example" for k in range(n))
+    docs = spark.createDataFrame([(doc, lines_of(doc, 40_000)) for doc in range(3)], "doc_id long, text string")
+    kept = {r.doc_id: (r.n_lines, r.n_dropped, len(r.text)) for r in lines.drop_repeated_lines(docs).collect()}
+    assert kept == {doc: (40_000, 20_000 * (doc < 2), kept[doc][2]) for doc in range(3)}
+    masked = personal_data.mask_personal_data(docs.filter("doc_id = 0"), "#").first().text
+    assert masked.count("write to #\n") == 20_000 and "@" not in masked
+
+
 def test_odd_texts_are_rejected_and_plain_ones_kept(spark):
     rng = np.random.default_rng(5)
     rows = [(n, " ".join(rng.choice(WORDS, 80)) + ".", "en" if n % 2 else None) for n in range(80)]

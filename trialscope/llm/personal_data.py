@@ -31,9 +31,9 @@ TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 GROUP = r"^[(+]*+[0-9][0-9()+./-]*+(?<![.])$"
 LAST_GROUP = r"^[(+]*+[0-9][0-9()+./-]*+[.,;:!?)\]}'\"]*+$"
 
-ROUNDS = 3
+ROUNDS = 5       # how often trust goes from contexts to values and back
 TRUST = 0.9      # share of a context's tokens that must be of one kind
-SEEDS = 5        # distinct seeds that a context needs
+SEEDS = 5        # distinct trusted values that a context needs
 TOKEN_CHARS = 6  # shorter tokens are not taken
 
 
@@ -72,24 +72,27 @@ def _matches(texts: DataFrame) -> DataFrame:
             .select("doc_id", "row", "kind", "number", F.col("pair.between").alias("between"), F.col("pair.value").alias("value"))
             .filter(F.col("value").isNotNull())
             .select("doc_id", "row", "kind", "number", "value", F.char_length("between").alias("gap"), F.char_length("value").alias("size"),
-                    near.alias("near"), F.when(F.col("between").rlike(r"^\x20++$"), F.col("between")).alias("space")).distinct())
+                    (F.octet_length("between") + F.octet_length("value")).alias("bytes"), near.alias("near"), F.when(F.col("between").rlike(r"^\x20++$"), F.col("between")).alias("space")).distinct())
     text = Window.partitionBy("doc_id", "row", "kind").orderBy("number")
-    end = F.sum(F.col("gap") + F.col("size")).over(text.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = text.rowsBetween(Window.unboundedPreceding, 0)
+    end, last_byte = F.sum(F.col("gap") + F.col("size")).over(so_far), F.sum("bytes").over(so_far)
     # Two matches back there are two words, if the text has them.
     earlier = lambda name, back: F.lag(name, back, "").over(text)
     reach = F.concat(F.right(earlier("value", 2), F.lit(80)), earlier("near", 1), F.right(earlier("value", 1), F.lit(80)), "near")
     before = F.lower(F.regexp_extract(F.right(F.rtrim("reach"), F.lit(80)), r"(?:\S+\s+)?\S+\s*$", 0))
-    return (rows.withColumn("end", end).withColumn("reach", reach).withColumn("start", F.col("end") - F.col("size"))
+    return (rows.withColumns({"end": end, "reach": reach, "byte": last_byte - F.octet_length("value")})
+            .withColumn("start", F.col("end") - F.col("size"))
             .filter(_valid(F.col("kind"), F.col("value")))
-            .withColumn("before", F.regexp_replace(F.trim(before), r"\s+", " ")).drop("number", "gap", "size", "near", "reach"))
+            .withColumn("before", F.regexp_replace(F.trim(before), r"\s+", " ")).drop("number", "gap", "size", "bytes", "near", "reach"))
 
 
 def _apart(matches: DataFrame) -> DataFrame:
     """Tokens that overlap no seed, groups of one number joined, without the punctuation after them."""
-    text = Window.partitionBy("doc_id", "row").orderBy("start", "end")
     seed = F.col("kind") != "token"
+    text, back = (Window.partitionBy("doc_id", "row").orderBy(*(order(c) for c in ("start", "end", seed))) for order in (F.asc, F.desc))
+    # Both windows only look at what came before them, which takes time in proportion to a text's matches.
     left = F.max(F.when(seed, F.col("end"))).over(text.rowsBetween(Window.unboundedPreceding, -1))
-    right = F.min(F.when(seed, F.col("start"))).over(text.rowsBetween(1, Window.unboundedFollowing))
+    right = F.min(F.when(seed, F.col("start"))).over(back.rowsBetween(Window.unboundedPreceding, -1))
     alone = (matches.withColumn("left", left).withColumn("right", right)
              .filter(~seed & (F.coalesce("left", F.lit(0)) <= F.col("start")) & (F.coalesce("right", F.col("end")) >= F.col("end"))))
     follows = ((F.lag("end").over(text) + F.char_length("space") == F.col("start"))
@@ -98,10 +101,10 @@ def _apart(matches: DataFrame) -> DataFrame:
               .withColumn("number", F.sum(F.col("opens").cast("int")).over(text))
               .withColumn("part", F.when(F.col("opens"), F.col("value")).otherwise(F.concat("space", "value")))
               .groupBy("doc_id", "row", "number")
-              .agg(F.min("start").alias("start"), F.min_by("before", "start").alias("before"),
+              .agg(F.min("start").alias("start"), F.min("byte").alias("byte"), F.min_by("before", "start").alias("before"),
                    F.array_sort(F.collect_list(F.struct("start", "part"))).alias("parts")))
     bare = F.regexp_replace(F.array_join("parts.part", ""), r"[.,;:!?)\]}'\"]+$", "")
-    return (joined.select("doc_id", "row", F.lit("token").alias("kind"), "start", "before", bare.alias("value"))
+    return (joined.select("doc_id", "row", F.lit("token").alias("kind"), "start", "byte", "before", bare.alias("value"))
             .withColumn("end", F.col("start") + F.char_length("value"))
             .filter(F.char_length("value") >= TOKEN_CHARS))
 
@@ -115,33 +118,37 @@ def _contexts(rows: DataFrame) -> DataFrame:
 def learned_contexts(seeds: DataFrame, tokens: DataFrame, rounds: int = ROUNDS, trust: float = TRUST, least: int = SEEDS) -> DataFrame:
     """``context, kind`` of the contexts that hold almost only one kind.
 
-    Both tables have ``value`` and ``before``, seeds also ``kind``. A context's
-    trust is the mean trust of its distinct tokens, a seed's trust is 1, and that
-    of any other token is the mean trust of its contexts.
+    Both tables have ``value`` and ``before``, seeds also ``kind``. A context's score is
+    the mean trust of its distinct values. A seed's trust is 1. That of any other
+    value is the mean score of its contexts. Once a context scores ``trust`` or more and
+    holds ``least`` values with a trust of 1, its values are trusted like seeds
+    from then on, and so lead to contexts in which no seed ever stood.
     """
     known = _contexts(seeds).select("context", "kind", F.xxhash64("value").alias("value")).distinct()
-    unseen = _contexts(tokens).select("context", F.xxhash64("value").alias("value")).distinct()
-    counted = known.groupBy("context", "kind").agg(F.count("*").alias("seeds")).filter(F.col("seeds") >= least)
-    others = known.groupBy("context").agg(F.count("*").alias("all_seeds"))
-    graph = materialize(counted.join(others, "context").join(unseen, "context", "left"))
-    trusted = graph.withColumn("trust", F.lit(0.0))
-    for _ in range(rounds):
-        scores = (trusted.groupBy("context", "kind", "seeds", "all_seeds").agg(F.count("value").alias("n"), F.sum("trust").alias("trust"))
-                  .select("context", "kind", ((F.col("seeds") + F.coalesce("trust", F.lit(0.0))) / (F.col("all_seeds") + F.col("n"))).alias("score")))
-        scores = materialize(scores)
-        tokens_trust = (graph.join(scores, ["context", "kind"]).filter(F.col("value").isNotNull())
-                        .groupBy("kind", "value").agg(F.avg("score").alias("trust")))
-        trusted = graph.join(tokens_trust, ["kind", "value"], "left")
-    return scores.filter(F.col("score") >= trust).select("context", "kind")
+    graph = materialize(_contexts(tokens).select("context", F.xxhash64("value").alias("value")).distinct())
+    sizes = materialize(known.select("context", "value").union(graph).groupBy("context").agg(F.count("*").alias("size")))
+    seeded = materialize(known.groupBy("context", "kind").agg(F.count("*").cast("double").alias("trust"), F.count("*").alias("sure")))
+    held = seeded
+    for number in range(rounds):
+        scores = materialize(held.groupBy("context", "kind").agg(F.sum("trust").alias("trust"), F.sum("sure").alias("sure")).join(sizes, "context")
+                             .select("context", "kind", (F.col("trust") / F.col("size")).alias("score"), "sure")
+                             .withColumn("learned", (F.col("score") >= trust) & (F.col("sure") >= least)))
+        if number + 1 < rounds:
+            trusted = (graph.join(scores, "context").groupBy("kind", "value")
+                       .agg(F.when(F.bool_or("learned"), 1.0).otherwise(F.avg("score")).alias("trust")))
+            held = seeded.union(graph.join(trusted, "value").groupBy("context", "kind")
+                                .agg(F.sum("trust").alias("trust"), F.count_if(F.col("trust") == 1).alias("sure")))
+    return scores.filter("learned").select("context", "kind")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Every span of personal data, one row each.
 
-    Reads ``doc_id`` and ``text``. Returns ``doc_id, row, kind, start, end, value,
-    seed``: ``row`` is a hash of the text, which tells rows with one ``doc_id``
-    apart; places are in code points, end exclusive; ``seed`` says whether a fixed
-    pattern found it. Repeated rows give their spans once. Rows without ``doc_id``
+    Reads ``doc_id`` and ``text``. Returns ``doc_id, row, kind, start, end, byte,
+    value, seed``: ``row`` is a hash of the text, which tells rows with one ``doc_id``
+    apart; places are in code points, end exclusive; ``byte`` is where the span starts
+    in UTF-8; ``seed`` says whether a fixed pattern found it. The context of a token is
+    the one or two words before it, as far as they lie within 80 characters. Repeated rows give their spans once. Rows without ``doc_id``
     and null and empty texts have none.
     """
     texts = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", F.xxhash64("text").alias("row"), "text")
@@ -149,28 +156,30 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     seeds, tokens = matches.filter(F.col("kind") != "token"), materialize(_apart(matches))
     contexts = learned_contexts(seeds, tokens)
     learned = (_contexts(tokens.drop("kind")).join(contexts, "context")
-               .groupBy("doc_id", "row", "start", "end", "value").agg(F.min("kind").alias("kind")))
-    columns = ["doc_id", "row", "kind", "start", "end", "value"]
+               .groupBy("doc_id", "row", "start", "end", "byte", "value").agg(F.min("kind").alias("kind")))
+    columns = ["doc_id", "row", "kind", "start", "end", "byte", "value"]
     return (seeds.select(*columns, F.lit(True).alias("seed")).distinct()
             .union(learned.select(*columns, F.lit(False).alias("seed"))))
 
 
 def mask_personal_data(docs: DataFrame, mask: str = "[removed]") -> DataFrame:
     """``docs`` with each span of personal data in ``text`` replaced by ``mask``; all rows and columns stay."""
-    spans = find_personal_data(docs)
-    text = Window.partitionBy("doc_id", "row").orderBy("start", "end")
-    opens = (F.col("start") >= F.coalesce(F.max("end").over(text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).cast("int")
+    spans = find_personal_data(docs).withColumn("end", F.col("byte") + F.octet_length("value"))
+    text = Window.partitionBy("doc_id", "row").orderBy("byte", "end")
+    opens = (F.col("byte") >= F.coalesce(F.max("end").over(text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).cast("int")
     joined = (spans.withColumn("opens", opens).withColumn("span", F.sum("opens").over(text))
-              .groupBy("doc_id", "row", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-              .groupBy("doc_id", "row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_spans"))
-              .select(F.col("doc_id").alias("_doc"), F.col("row").alias("_row"), "_spans"))
-    # The text between two spans, from the end of one to the start of the next.
-    starts = F.concat(F.col("_spans.start"), F.array(F.char_length("text").cast("long")))
-    ends = F.concat(F.array(F.lit(0).cast("long")), F.col("_spans.end"))
-    pieces = F.zip_with(ends, starts, lambda end, start: F.substring("text", (end + 1).cast("int"), (start - end).cast("int")))
-    masked = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(pieces, mask))
-    return (docs.join(joined, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_row")), "left")
-            .withColumn("text", masked).select(*docs.columns))
+              .groupBy("doc_id", "row", "span").agg(F.min("byte").alias("start"), F.max("end").alias("end"))
+              .groupBy("doc_id", "row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")))
+    # The text between two spans, from the end of one to the start of the next. Bytes are found at once,
+    # characters only by counting from the start of the text.
+    whole = docs.select("doc_id", F.xxhash64("text").alias("row"), F.col("text").cast("binary").alias("raw"),
+                        F.struct(*(f"`{name}`" for name in docs.columns if name != "text")).alias("rest"))
+    starts = F.concat(F.col("spans.start"), F.array(F.octet_length("raw").cast("long")))
+    ends = F.concat(F.array(F.lit(0).cast("long")), F.col("spans.end"))
+    pieces = F.zip_with(ends, starts, lambda end, start: F.substring("raw", (end + 1).cast("int"), (start - end).cast("int")).cast("string"))
+    masked = F.when(F.col("spans").isNull(), F.col("raw").cast("string")).otherwise(F.array_join(pieces, mask))
+    return (whole.join(joined, ["doc_id", "row"], "left")
+            .select(*(masked.alias("text") if name == "text" else F.col(f"rest.`{name}`") for name in docs.columns)))
 
 
 def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
