@@ -102,6 +102,15 @@ def test_a_document_and_its_longer_version_are_linked_whatever_their_smallest_va
     assert [(r.a, r.b) for r in found] == [(1, 2)]
 
 
+def test_a_document_without_a_measured_distance_meets_those_near_the_centre(spark):
+    sets = spark.createDataFrame([(1, list(range(420))), (2, list(range(340))), (3, list(range(150, 420)))], "doc long, set array<long>")
+    members = spark.createDataFrame([(7, n, 3) for n in (1, 2, 3)], "key long, doc long, centre long")
+    measured = spark.createDataFrame([(3, 1, 0.36, False)], "a long, b long, distance double, linked boolean")
+    groups = spark.createDataFrame([(n, n) for n in (1, 2, 3)], "doc long, component long")
+    found = near_duplicates._left_links(members, measured, groups, sets, 80).collect()
+    assert {(r.a, r.b) for r in found} == {(1, 2)}
+
+
 def test_packing_stage_writes_the_ids_of_every_document(spark, docs, tokenizer):
     expected = sorted([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in [*_texts(), "no id", "no id"])
     again = docs.union(docs.filter("doc_id is null"))

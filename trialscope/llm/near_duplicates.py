@@ -120,14 +120,15 @@ def _left_links(members: DataFrame, measured: DataFrame, groups: DataFrame, sets
 
     Two similar documents differ by at most ``limit`` in their distance to any
     third. So each such pair is either near the centre, where all its members meet
-    once, or far from it, where they meet in each list they share.
+    once, or far from it, where they meet in each list they share. A document whose
+    distance to the centre was not measured may be either, so it meets both.
     """
     limit = 1 - percent / 100 + 1e-9
     centres = groups.select(F.col("doc").alias("centre"), F.col("component").alias("joined"))
     rows = (members.join(measured.select(F.col("a").alias("centre"), F.col("b").alias("doc"), "distance"), ["centre", "doc"], "left")
             .withColumn("distance", F.when(F.col("doc") == F.col("centre"), 0.0).otherwise(F.col("distance")))
             .join(groups, "doc").join(centres, "centre"))
-    near = rows.filter(F.col("distance") <= NEAR + limit).select(F.lit(True).alias("near"), F.col("centre").alias("block"), "doc", "distance", "component", "joined")
+    near = rows.filter(F.col("distance").isNull() | (F.col("distance") <= NEAR + limit)).select(F.lit(True).alias("near"), F.col("centre").alias("block"), "doc", "distance", "component", "joined")
     far = rows.filter(F.col("distance").isNull() | (F.col("distance") > NEAR)).select(F.lit(False), "key", "doc", "distance", "component", "joined")
     met = near.union(far).distinct()
     open_blocks = (met.groupBy("near", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
