@@ -137,6 +137,30 @@ def test_licences_are_found_by_phrase_and_by_changed_notice(spark):
     assert all(found[n].labels == "" and found[n].first_word is None for n in (3, 4, 5))
 
 
+def test_licences_equal_a_search_word_by_word(spark):
+    # Made-up texts of phrases, pieces of notices and repeated words of them.
+    rng = np.random.default_rng(9)
+    words = lambda text: re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").lower())
+    notices = {label: words(text) for label, text in licenses.NOTICES if label not in ("cc-by", "cc-by-nc")}
+    parts = ["GNU General", "public license", "Apache", "license", "MIT", "cc", "BY-", "free of charge", "the following conditions", "x", "é,"]
+    rows = [(n, " ".join(rng.choice(parts, 40))) for n in range(60)] + [(100, "free of charge " * 20), (101, "granted free of charge to " * 500)]
+    for n, (label, notice) in enumerate(notices.items(), 200):
+        kept = [w for w in notice if rng.random() > 0.04]
+        rows += [(n, " ".join(["so"] * n + kept + ["and"] + kept[:5])), (n + 100, " ".join(notice[:len(notice) // 3])), (n + 200, " ".join(rng.permutation(notice)))]
+    found = {r.doc_id: r for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for n, text in rows:
+        held = words(text)
+        starts = [(at, label) for label, phrase in licenses.PHRASES for at in range(len(held)) if held[at:at + len(phrase.split())] == phrase.split()]
+        assert (found[n].n_words, found[n].n_phrases) == (len(held), len(starts))
+        assert (found[n].first_word, found[n].last_word) == (min(starts)[0] if starts else None, max(starts)[0] if starts else None)
+        assert found[n].phrase_labels == ",".join(sorted({label for _, label in starts}))
+        if not 200 <= n < 300:
+            assert found[n].labels == found[n].phrase_labels
+    for n, label in enumerate(notices, 200):
+        span = max((s for s in found[n].spans if s.label == label), key=lambda s: s.end - s.start)
+        assert label in found[n].labels.split(",") and span.start in (n, n + 1, n + 2) and found[n].score > 0.75
+
+
 def test_personal_data_is_masked_and_learned_from_its_context(spark):
     # Made-up numbers: the words before them always announce a phone.
     rows = [(n, f"please call +1 (222) 333-44{n:02d} now") for n in range(60)] + [(90, "please call 0800-555-777 now"), (91, None), (92, "")]
