@@ -248,6 +248,17 @@ def test_archives_give_back_every_page(spark):
         assert (row.record_type, row.refers_to) == (("revisit", 9) if page_id in (1, 2) else ("response", None))
 
 
+def test_an_outlying_id_leaves_the_others_spread(spark):
+    pages = [(n, None, "x" * 100) for n in range(1000)] + [(10**15, None, "y" * 5000), (-5, None, None)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    folder = tempfile.mkdtemp(prefix="warc-")
+    shards = [sorted((r.shard, r.records) for r in warc.write_archive(table, f"{folder}/{n}", shard_bytes=5000).collect())
+              for n, table in enumerate((rows, rows.repartition(5)))]
+    assert shards[0] == shards[1] == [(0, 51), *((k, 50) for k in range(1, 20)), (20, 1)]
+    assert warc.read_archive(spark, f"{folder}/0").count() == 1002
+    assert warc.write_archive(rows.limit(0), f"{folder}/none").count() == 0 == warc.read_archive(spark, f"{folder}/none").count()
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     for job in (chunks.encode_documents, lines.drop_repeated_lines, near_duplicates.near_duplicates, licenses.find_licenses,

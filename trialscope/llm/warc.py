@@ -13,23 +13,23 @@ from __future__ import annotations
 import base64
 import hashlib
 import posixpath
-import tempfile
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trialscope.session import checkpoint_dir, materialize
+from trialscope.session import materialize
+from trialscope.sources.incremental import run_folder
 from trialscope.sources.tables import load
 
 SHARD_BYTES = 64 << 20       # payload of a shard before compression
 FILE_BYTES = 1 << 30         # compressed size at which a file is closed
 REVISIT_BYTES = 1000         # shorter payloads are stored again
-ID_RANGES = 4096             # ranges of ids whose sizes are known when shards are cut
 DATE = "2000-01-01T00:00:00Z"
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -82,19 +82,21 @@ def read_record(record: bytes) -> dict:
             "refers_to": page("WARC-Refers-To") if revisit else None}
 
 
-def _shards(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, int, int, int]:
-    """Shard of each range of ids (at most ``ID_RANGES``), the first id, the ids in a range and the number of shards."""
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    low, high = low or 0, high or 0
-    width = (high - low) // ID_RANGES + 1
-    sizes = pages.groupBy(((F.col("page_id") - low) / width).cast("long").alias("range")).agg(F.sum("size").alias("size")).collect()
-    shards, shard, held = [], 0, 0
-    for number, size in sorted(sizes):
-        if held and held + size > shard_bytes:
-            shard, held = shard + 1, 0
-        shards.append((number, shard))
-        held += size
-    return pages.sparkSession.createDataFrame(shards, "range long, shard int"), low, width, shard + 1
+def _shard_starts(pages: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The first id of each shard. A shard ends once the pages up to its end, in the order of ids, reach a multiple of ``shard_bytes``.
+
+    Sizes are added up within ranges of ids, and then over the ranges, so no task sees
+    all pages. How the ranges are cut makes no difference to the sums.
+    """
+    ranges = materialize(pages.groupBy("page_id").agg(F.sum("size").alias("size")).repartitionByRange("page_id")
+                         .withColumn("range", F.spark_partition_id()))
+    earlier = F.sum("held").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    before = ranges.groupBy("range").agg(F.sum("size").alias("held")).select("range", F.coalesce(earlier, F.lit(0)).alias("before"))
+    within = F.coalesce(F.sum("size").over(Window.partitionBy("range").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shard = F.floor((F.col("before") + F.col("within")) / shard_bytes)
+    starts = ranges.withColumn("within", within).join(before, "range").groupBy(shard.alias("shard")).agg(F.min("page_id").alias("first"))
+    # One number for each ``shard_bytes`` of pages.
+    return np.array([row.first for row in starts.select("first").orderBy("first").toLocalIterator()], np.int64)
 
 
 def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES,
@@ -112,14 +114,19 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
     pages = pages.filter(F.col("page_id").isNotNull()).select(
         F.col("page_id").cast("long"), F.sha1(F.encode(html, "utf-8")).alias("digest"), "url", html.alias("html"))
     sized = pages.select("page_id", "digest", F.octet_length("html").alias("size"))
-    ranges, low, width, shards = _shards(sized, shard_bytes)
+    starts = _shard_starts(sized, shard_bytes)
+
+    @F.arrow_udf("int")
+    def shard_of(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(starts, ids.to_numpy(), "right") - 1, pa.int32())
+
     long_pages = sized.filter(F.col("size") >= revisit_bytes).select("page_id", "digest")
     stored = (long_pages.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("first"))
               .filter(F.col("first") < F.col("refers_to")).drop("first"))
     revisits = long_pages.join(stored, "digest").filter(F.col("page_id") < F.col("refers_to")).distinct()
     # A page's revisit note sorts before the page, so payloads are shuffled once and joined with nothing.
     noted = (pages.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits, allowMissingColumns=True)
-             .withColumn("range", ((F.col("page_id") - low) / width).cast("long")).join(F.broadcast(ranges), "range").drop("range"))
+             .withColumn("shard", shard_of("page_id")))
     order = ["shard", "page_id", "digest", F.col("refers_to").asc_nulls_last(), "url"]
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +166,7 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
 
     files, root = fs.FileSystem.from_uri(folder)
     files.create_dir(posixpath.join(root, "pending"), recursive=True)
-    pending = materialize(noted.repartition(shards, "shard").sortWithinPartitions(*order).mapInArrow(write, f"pending string, {_MANIFEST}"))
+    pending = materialize(noted.repartitionById(max(1, len(starts)), "shard").sortWithinPartitions(*order).mapInArrow(write, f"pending string, {_MANIFEST}"))
     manifest = f"{folder}/manifest"
     pending.mapInArrow(name_files, _MANIFEST).write.parquet(manifest)
     files.delete_dir(posixpath.join(root, "pending"))
@@ -195,7 +202,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                 yield from pa.Table.from_pylist(pages, _PAGE).to_batches()
 
     names = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest").select("name")
-    return (names.repartition(max(1, names.count()), "name")
+    return (names.coalesce(1).repartition(max(1, names.count()))  # from one task, so that each file gets its own
             .mapInArrow(read, "page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long"))
 
 
@@ -215,11 +222,7 @@ def _members(files: fs.FileSystem, path: str) -> Iterator[bytes]:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages in the shared checkpoint folder and read them back.
-
-    Without such a folder, as on a single machine, a temporary one is taken.
-    """
-    shared = checkpoint_dir(spark) or tempfile.mkdtemp(prefix="archive-")
-    archive = f"{shared}/archive-{uuid.uuid4().hex}"
+    """Archive all pages in the shared checkpoint folder and read them back."""
+    archive = run_folder(spark, "archive")
     write_archive(load(spark, folder, "pages"), archive)
     return read_archive(spark, archive).drop("payload", "url")
