@@ -8,9 +8,6 @@ at afterwards.
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +16,7 @@ from trialscope.llm.near_duplicates import near_duplicates
 from trialscope.llm.packing import packed_sequences
 from trialscope.llm.personal_data import mask_personal_data
 from trialscope.llm.text_quality import classify_quality, trusted_documents
-from trialscope.session import checkpoint_dir
+from trialscope.sources.incremental import run_folder
 from trialscope.sources.tables import load
 
 
@@ -61,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the ``documents`` table in ``folder``; returns the packed sequences."""
-    shared = f"{checkpoint_dir(spark) or tempfile.mkdtemp(prefix='corpus-')}/corpus-{uuid.uuid4().hex}"
+    shared = run_folder(spark, "corpus")
     docs = load(spark, folder, "documents")
     for name, stage in STAGES:
         stage(spark, docs, folder).write.parquet(f"{shared}/{name}")
