@@ -298,7 +298,7 @@ def _with_features(spark: SparkSession, source: "str | Tables", rows: DataFrame,
 
 def user_behaviour(spark: SparkSession, source: "str | Tables", *,
                    company_ids: "DataFrame | Sequence[int] | None" = None,
-                   pql_switch_date: D = vocab.PQL_SWITCH_DATE, features: Sequence[str] = vocab.FEATURE_EVENTS, **params) -> DataFrame:
+                   pql_switch_date: D = vocab.PQL_SWITCH_DATE, features: Sequence[str] = vocab.PLAIN_FEATURE_EVENTS, **params) -> DataFrame:
     """Attribution rows with their feature events from onboarding finish to the adjusted demo end."""
     rows = materialize(user_attribution(spark, source, pql_switch_date=pql_switch_date, **params))
     return _with_features(spark, source, rows, F.col("onb_finished_date"), company_ids, pql_switch_date, features)

@@ -1,8 +1,8 @@
 """Ideal-customer-profile cohort studies.
 
 All three start from the same base: new (first-product) sign-ups of one
-product and country since a date, inner-joined to company records of the
-chosen profile in that country (de-duplicated). Per-company blocks are then
+product and country since a date, inner-joined to companies whose
+current record has the chosen profile in that country. Per-company blocks are then
 left-joined on the company id:
 
 * ``icp0_cohort``: channel, size band and phone, revenue tier, registration
@@ -25,29 +25,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope import vocab
-from trialscope.functions import channel_group, date_lit, event_date, parse_date_key, ts_lit
+from trialscope.functions import channel_group, event_date, ts_lit
 from trialscope.operators.ranking import first_per_key
 from trialscope.plans.attributes import (
     demo_window, employee_band, first_pql_unwindowed, last_sales_contact, onboarding_finish_backend,
     purchases, registration_device, revenue_tier, user_position, validated_first_pql,
 )
+from trialscope.plans.attribution import first_sign_ups
+from trialscope.sources.ingest import companies_current
 from trialscope.sources.tables import Tables, as_tables
 
 D = _dt.date
 
 
 def profile_sign_ups(t: Tables, *, start: D, country: str, product_id: int, profile: str) -> DataFrame:
-    """New sign-ups of the product and country since ``start`` whose company has a record of the profile."""
-    su = t.sign_ups
-    d = parse_date_key("id_date_registration")
-    rows = (su.filter((su.id_product == product_id) & (su.app_version == country) & (su.event_type == "LOGO")
-                      & (d >= date_lit(start)))
-            .select("id_company", "id_product", d.alias("sign_up_date"), F.col("app_version").alias("country"),
-                    "segment_type_onb"))
-    co = t.companies
-    prof = (co.filter((co.appversion == country) & (co.profile == profile))
+    """New sign-ups of the product and country since ``start`` whose company's current record has the profile; one row each."""
+    rows = (first_sign_ups(t, product_id=product_id, country=country, start=start)
+            .select("id_company", "id_product", "sign_up_date", "country", "segment_type_onb"))
+    current = companies_current(t.spark, t)
+    prof = (current.filter((current.appversion == country) & (current.profile == profile))
             .select("id_company", "segment_type_sales", F.col("sector").alias("company_sector")))
-    return rows.join(prof, "id_company", "inner").distinct()
+    return rows.join(prof, "id_company")
 
 
 def _channel(t: Tables, product_id: int, country: str, small_scale: bool) -> DataFrame:

@@ -94,6 +94,12 @@ class Tables:
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
         return cls(spark, None, frames)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, schema: str) -> "Tables":
+        """The tables of a catalog schema, such as ``spark_catalog.sales``, under the columns declared here."""
+        return cls(spark, None, {name: spark.table(f"{schema}.{name}").select(*columns.fieldNames())
+                                 for name, columns in SCHEMAS.items() if spark.catalog.tableExists(f"{schema}.{name}")})
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.root is None:

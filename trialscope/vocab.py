@@ -115,6 +115,9 @@ FEATURE_EVENTS = ("ac-sale-invoice-issued", "ac-purchase-bill-recorded", "ac-ban
                   "ac-bank-match-closed", "ac-entry-posted", "ac-report-built", "ac-report-opened",
                   "ac-cash-in-logged", "ac-cash-out-logged", "ac-expense-receipt-added")
 
+# The plain behaviour table leaves expense receipts out.
+PLAIN_FEATURE_EVENTS = tuple(name for name in FEATURE_EVENTS if name != "ac-expense-receipt-added")
+
 # Event categories of the scorecard: category -> events.
 CATEGORIES = {
     "Onboarding": ONBOARDING_EVENTS,
