@@ -9,7 +9,7 @@ from statistics import NormalDist
 import pytest
 
 from small_tables import DEMO, day, demo, event, paid, tables, time
-from trialscope.plans import history, journeys, survival
+from trialscope.plans import history, journeys, outcomes, survival
 from trialscope.vocab import ONBOARDING_STEPS
 
 
@@ -79,3 +79,32 @@ def test_survival_of_one_arm_has_no_test(spark):
     rows = survival.payment_survival(spark, _survival_tables(spark, ())).collect()
     assert [(r.arm, r.day, r.at_risk, r.paid, r.chi_square, r.p_value) for r in sorted(rows, key=lambda r: r.day)] == [
         ("rest", 5, 4, 1, None, None), ("rest", 10, 3, 2, None, None)]
+
+
+def test_contacted_companies_are_compared_with_peers_of_the_same_day(spark):
+    companies = range(1, 9)
+    demos = [demo(c, c, time(1, 10, 8)) for c in companies]
+    # 1 is called on day 2 and pays on day 5. Then 2 to 4 are its peers: 2 pays on day 32, 3 on day 33 (too late), 4 never.
+    # 5 had paid on day 1. 6 was called on day 0 and never pays: then 1 to 5 are its peers, of which 1 and 5 pay within 30 days.
+    # 7 is alone in its group, 8 is never called.
+    first = {1: day(1, 15), 2: day(2, 11), 3: day(2, 12), 5: day(1, 11), 7: day(1, 20)}
+    calls = [{"id_company": c, "fecha": at, "gestion": "Llamada"} for c, at in ((1, time(1, 12)), (1, time(1, 14)), (6, time(1, 10)), (7, time(1, 11)), (2, time(1, 9)))]
+    t = tables(spark, plans=[DEMO], subscriptions=demos, revenue_facts=[paid(c, d, event_product="NEW") for c, d in first.items()] * 2, sales_touches=calls * 2,
+               companies=[_record(c, time(1, 1), "smb" if c < 7 else None, appversion="peru" if c != 8 else None) for c in companies])
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in outcomes.sales_touch_effect(spark, t).collect()}
+    peer_rate = (1 / 3 + 2 / 5) / 2
+    assert found.keys() == {("smb", "Otros"), (None, "Otros")} and found[None, "Otros"] == (1, 0, None, None, None)
+    assert found["smb", "Otros"] == (2, 2, 0.5, pytest.approx(peer_rate), pytest.approx(0.5 / peer_rate))
+
+
+def test_removed_events_cost_payments(spark):
+    posted, built, issued = "ac-entry-posted", "ac-report-built", "ac-sale-invoice-issued"
+    paths = {1: (posted, posted, built), 2: (posted,), 3: (built, issued), 4: (), 5: ("ac-wizard-started", "ac-logout")}
+    events = [event(c, time(1, 11, hour), name) for c, names in paths.items() for hour, name in enumerate(names)] + [event(1, time(3, 1), issued)]
+    t = tables(spark, plans=[DEMO], subscriptions=[demo(c, c, time(1, 10), time(1, 20)) for c in paths], product_events=events * 2,
+               revenue_facts=[paid(c, day(2, 1), event_product="NEW") for c in (1, 4)])
+    # From start: 2 of 5 to posted, 1 to built, 1 to paid, 1 to lost. From posted, repeats aside: half to built, half to lost.
+    # From built: half to paid, half to issued, which is always lost. So the chance is 1/5 + (1/5 + 2/5 * 1/2) / 2 = 2/5.
+    found = {r.event_name: tuple(r)[1:] for r in journeys.event_removal_effect(spark, t).collect()}
+    assert found == {posted: (2, 0.25, pytest.approx(2 * 0.25 / 0.75)), built: (2, 0.5, pytest.approx(2 * 0.5 / 0.75)), issued: (1, 0.0, pytest.approx(0.0))}
+    assert journeys.event_removal_effect(spark, tables(spark)).count() == 0

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialscope import vocab
-from trialscope.functions import safe_ratio
+from trialscope.functions import category_of, safe_ratio
+from trialscope.plans.outcomes import demo_companies
 from trialscope.session import materialize
 from trialscope.sources.ingest import companies_current, event_ingest
 from trialscope.sources.tables import Tables, as_tables
@@ -90,3 +92,51 @@ SELECT country, step, event_name, companies,
   companies / NULLIF(lag(companies) OVER (PARTITION BY country ORDER BY step), 0) AS from_previous
 FROM counted
 """
+
+
+def chance_to_pay(steps: Mapping[tuple[str, str], int], removed: str | None = None) -> float:
+    """Chance that a walk from ``start`` ends in ``paid``, by the number of steps from each state to each other.
+
+    With ``removed``, every step into that state leads to ``lost`` instead.
+    """
+    states = sorted({one for one, _ in steps})
+    number = {state: k for k, state in enumerate(states)}
+    onward, paid, leaving = np.zeros((len(states), len(states))), np.zeros(len(states)), np.zeros(len(states))
+    for (one, other), n in steps.items():
+        leaving[number[one]] += n
+        if other == "paid":
+            paid[number[one]] += n
+        elif other != "lost" and other != removed:
+            onward[number[one], number[other]] += n
+    chances = np.linalg.solve(np.eye(len(states)) - onward / leaving[:, None], paid / leaving)
+    return float(chances[number["start"]])
+
+
+def event_removal_effect(spark: SparkSession, source: "str | Tables", *, product_id: int = vocab.ACCOUNTING_PRODUCT) -> DataFrame:
+    """Payments that would be lost if an event were removed from all paths through the demo.
+
+    A company's path are the feature events of its demo in order, then whether it
+    paid. Spark counts the steps between events; what reaches the machine that solves
+    the chances is a count for each pair of event names in the product's categories.
+    """
+    t = as_tables(spark, source)
+    companies = materialize(demo_companies(spark, t, product_id=product_id))
+    category = category_of("event_name")
+    window = companies.select("id_company", "first_day", "last_day_adj", F.when(F.col("purchase_date").isNotNull(), "paid").otherwise("lost").alias("end"))
+    events = (event_ingest(spark, t).filter((F.col("id_product") == product_id) & category.isNotNull() & (category != "Onboarding"))
+              .select("id_company", "event_name", "event_time").join(window, "id_company")
+              .filter(F.to_date("event_time").between(F.col("first_day"), F.col("last_day_adj"))))
+    path = Window.partitionBy("id_company").orderBy("event_time", "event_name")
+    ordered = materialize(events.select("id_company", "event_name", "end", F.coalesce(F.lag("event_name").over(path), F.lit("start")).alias("before"),
+                                        F.lead("event_name").over(path).isNull().alias("last")))
+    empty = window.join(ordered.select("id_company").distinct(), "id_company", "left_anti")
+    steps = (ordered.select(F.col("before").alias("one"), F.col("event_name").alias("other"))
+             .union(ordered.filter("last").select("event_name", "end")).union(empty.select(F.lit("start"), "end"))
+             .groupBy("one", "other").count())
+    counted = {(r.one, r.other): r["count"] for r in steps.collect()}
+    users = {r.event_name: r.companies for r in ordered.groupBy("event_name").agg(F.count_distinct("id_company").alias("companies")).collect()}
+    total = chance_to_pay(counted) if counted else 0.0
+    effects = {name: 1 - chance_to_pay(counted, name) / total if total else None for name in users}
+    paid, whole = sum(n for (_, other), n in counted.items() if other == "paid"), sum(effect or 0 for effect in effects.values())
+    rows = [(name, users[name], None if effect is None else round(effect, 6), paid * effect / whole if whole else None) for name, effect in effects.items()]
+    return spark.createDataFrame(rows, "event_name string, companies long, removal_effect double, payments double")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trialscope import vocab
 from trialscope.functions import in_list, safe_ratio
-from trialscope.plans.attributes import acquisition_channel, demo_window, last_sales_contact, pql_first_by_rule, registration_device
+from trialscope.plans.attributes import acquisition_channel, contact_status, demo_window, last_sales_contact, pql_first_by_rule, registration_device
 from trialscope.plans.base import demo_plans
 from trialscope.session import materialize
 from trialscope.sources.ingest import companies_current, event_ingest
@@ -87,6 +87,38 @@ def sales_touch_lift(spark: SparkSession, source: "str | Tables", *, product_id:
             .withColumn("lift", safe_ratio("touched_rate", "untouched_rate")))
 
 
+def sales_touch_effect(spark: SparkSession, source: "str | Tables", *, product_id: int = vocab.ACCOUNTING_PRODUCT,
+                       demo_days: int = 15, outcome_days: int = 30) -> DataFrame:
+    """What a sales contact adds: payments after it, against like companies that were uncontacted and unpaid on the same demo day.
+
+    Companies are alike if profile, channel group and country are. Every company counts
+    once for each of the first demo days, so contacted companies and their peers meet as
+    sums and never one by one. Results are per profile and channel group.
+    """
+    t = as_tables(spark, source)
+    companies = demo_companies(spark, t, product_id=product_id)
+    contacts = contact_status(spark, t).select("id_company", "contact_date").distinct()
+    day = F.datediff("contact_date", "first_day")
+    contacted = (contacts.join(companies.select("id_company", "first_day"), "id_company").filter(day.between(0, demo_days))
+                 .groupBy("id_company").agg(F.min(day).alias("contacted")))
+    rows = (companies.withColumn("paid", F.datediff("purchase_date", "first_day")).join(contacted, "id_company", "left")
+            .join(companies_current(spark, t).select("id_company", "profile", F.col("appversion").alias("country")), "id_company", "left")
+            .join(_channel_group(spark, t, product_id), "id_company", "left")
+            .withColumn("channel_group", F.coalesce("channel_group", F.lit("Otros")))
+            .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(demo_days)))).filter(F.coalesce(F.col("paid") > F.col("day"), F.lit(True))))
+    treated, peer = F.col("contacted") == F.col("day"), F.coalesce(F.col("contacted") > F.col("day"), F.lit(True))
+    pays = F.col("paid") <= F.col("day") + outcome_days
+    cells = (rows.groupBy("profile", "channel_group", "country", "day")
+             .agg(_count(treated, "treated"), _count(treated & pays, "treated_paid"), _count(peer, "peers"), _count(peer & pays, "peers_paid"))
+             .filter(F.col("treated") > 0))
+    matched = lambda value: F.coalesce(F.sum(F.when(F.col("peers") > 0, value)), F.lit(0))
+    return (cells.groupBy("profile", "channel_group")
+            .agg(F.sum("treated").alias("treated"), matched(F.col("treated")).alias("matched"), matched(F.col("treated_paid")).alias("_paid"),
+                 matched(F.col("treated") * safe_ratio("peers_paid", "peers")).alias("_peers"))
+            .withColumn("treated_rate", safe_ratio("_paid", "matched")).withColumn("peer_rate", safe_ratio("_peers", "matched"))
+            .withColumn("lift", safe_ratio("treated_rate", "peer_rate")).drop("_paid", "_peers"))
+
+
 def time_to_onboard(spark: SparkSession, source: "str | Tables", *, product_id: int = vocab.ACCOUNTING_PRODUCT,
                     finish_event: str = vocab.WIZARD_COMPLETED) -> DataFrame:
     """Approximate quartiles of the hours from sign-up to onboarding finish, per channel group and device."""

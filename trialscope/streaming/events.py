@@ -8,15 +8,16 @@ a micro-batch replayed after a failure (Structured Streaming re-runs the last
 uncommitted batch from its checkpoint) leaves the table unchanged, and no row
 is ever dropped for being late, whatever its delay.
 
-Daily activity is a materialised aggregate over the clean table: after each
-upsert the event-date partitions the batch touched are recomputed from the
-clean table and replace their previous counts, so late events update past days.
+Summaries such as daily activity are written tables with a partition for each
+event date: after each upsert the dates that the batch touched are computed anew
+from the clean table and replace what was there, so late events correct past days
+and leave all others alone.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,15 +60,20 @@ def daily_activity_of(clean: DataFrame, excluded: Sequence[str] = vocab.NON_USAG
             .agg(F.count_distinct("id_company").alias("active_companies"), F.count(F.lit(1)).alias("events")))
 
 
+#: A function from clean events to a summary with an ``event_date``, in which each date depends on its own events alone.
+Summary = Callable[[DataFrame], DataFrame]
+
+
 class CleanEventSink:
-    """foreachBatch target: upsert into the clean table, quarantine bad rows, refresh daily counts."""
+    """foreachBatch target: upsert into the clean table, quarantine bad rows, refresh the summaries of touched dates."""
 
     def __init__(self, spark: SparkSession, root: str, *, with_daily: bool = False,
-                 excluded: Sequence[str] = vocab.NON_USAGE_EVENTS):
+                 excluded: Sequence[str] = vocab.NON_USAGE_EVENTS, summaries: Mapping[str, Summary] | None = None):
         self.table = EventTable(spark, os.path.join(root, "table"))
-        self.daily_path = os.path.join(root, "daily_active")
-        self.with_daily = with_daily
-        self.excluded = tuple(excluded)
+        self.root = root
+        self.summaries = dict(summaries or {})
+        if with_daily:
+            self.summaries["daily_active"] = lambda clean: daily_activity_of(clean, excluded)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         raw = _raw_columns(batch)
@@ -75,18 +81,18 @@ class CleanEventSink:
         bad = quarantined_events_of(raw).withColumn("epoch", F.lit(epoch_id))
         (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(self.table.quarantine))
-        if self.with_daily and touched:
-            counts = daily_activity_of(self.table.read(touched), self.excluded).checkpoint(eager=True)
-            (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("event_date").parquet(self.daily_path))
+        for name, summary in self.summaries.items() if touched else ():
+            rows = summary(self.table.read(touched)).checkpoint(eager=True)
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("event_date").parquet(os.path.join(self.root, name)))
 
 
 def start_clean_event_stream(spark: SparkSession, landing: str, root: str, *, with_daily: bool = False,
                              max_files_per_trigger: int | None = None,
                              max_bytes_per_trigger: int | None = DEFAULT_MAX_BYTES_PER_TRIGGER,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True, summaries: Mapping[str, Summary] | None = None) -> StreamingQuery:
     """Start the ingestion stream; progress is checkpointed under ``root`` so a restart resumes."""
-    sink = CleanEventSink(spark, root, with_daily=with_daily)
+    sink = CleanEventSink(spark, root, with_daily=with_daily, summaries=summaries)
     stream = read_event_stream(spark, landing, max_files_per_trigger=max_files_per_trigger,
                                max_bytes_per_trigger=max_bytes_per_trigger)
     writer = (stream.writeStream
@@ -97,11 +103,12 @@ def start_clean_event_stream(spark: SparkSession, landing: str, root: str, *, wi
 
 def run_clean_event_stream(spark: SparkSession, landing: str, root: str, *, with_daily: bool = False,
                            max_files_per_trigger: int | None = None,
-                           max_bytes_per_trigger: int | None = DEFAULT_MAX_BYTES_PER_TRIGGER) -> EventTable:
+                           max_bytes_per_trigger: int | None = DEFAULT_MAX_BYTES_PER_TRIGGER,
+                           summaries: Mapping[str, Summary] | None = None) -> EventTable:
     """Process everything in the landing folder (available-now trigger) and wait for it."""
     query = start_clean_event_stream(spark, landing, root, with_daily=with_daily,
                                      max_files_per_trigger=max_files_per_trigger,
-                                     max_bytes_per_trigger=max_bytes_per_trigger)
+                                     max_bytes_per_trigger=max_bytes_per_trigger, summaries=summaries)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
