@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from collections import Counter
+from itertools import combinations
 from statistics import NormalDist
 
 import pytest
 
 from small_tables import DEMO, day, demo, event, paid, tables, time
-from trialscope.plans import history, journeys, outcomes, survival
+from trialscope.plans import history, journeys, outcomes, revenue, survival
 from trialscope.vocab import ONBOARDING_STEPS
 
 
@@ -108,3 +110,39 @@ def test_removed_events_cost_payments(spark):
     found = {r.event_name: tuple(r)[1:] for r in journeys.event_removal_effect(spark, t).collect()}
     assert found == {posted: (2, 0.25, pytest.approx(2 * 0.25 / 0.75)), built: (2, 0.5, pytest.approx(2 * 0.5 / 0.75)), issued: (1, 0.0, pytest.approx(0.0))}
     assert journeys.event_removal_effect(spark, tables(spark)).count() == 0
+
+
+def test_forecast_uses_the_days_that_earlier_companies_reached(spark):
+    starts = {1: time(11, 20), 2: time(11, 20), 3: time(11, 29), 4: time(11, 20, 23), 5: time(12, 1)}
+    first = {1: day(11, 22), 4: day(12, 3)}
+    t = tables(spark, plans=[DEMO], subscriptions=[demo(c, c, at) for c, at in starts.items()], companies=[_record(2, time(1, 1), "smb", appversion="peru")] * 2,
+               revenue_facts=[paid(c, d, event_product="NEW") for c, d in first.items()] * 2)
+    # Day 2 was reached unpaid by 1, 2 and 4, of which 1 paid. Only company 3 has it ahead, on 1 December.
+    found = {(r.country, r.week): tuple(r)[2:] for r in survival.payment_forecast(spark, t).collect()}
+    assert found == {(country, week): (n, pytest.approx(1 / 3 if (country, week) == (None, 1) else 0), int((country, week) == (None, 1)))
+                     for country, n in (("peru", 1), (None, 2)) for week in range(1, 9)}
+
+
+def test_every_combination_of_up_to_three_attributes(spark):
+    profiles = {1: "smb", 2: "smb", 3: None, 4: "accountant"}
+    t = tables(spark, plans=[DEMO], subscriptions=[demo(c, c, time(1, 10)) for c in profiles], revenue_facts=[paid(1, day(2, 1), event_product="NEW")] * 2,
+               companies=[_record(c, time(1, 1), profile, appversion="peru", employeesnumber="1") for c, profile in profiles.items()] * 2)
+    rows = [tuple(r) for r in outcomes.icp_search(spark, t).collect()]
+    values = [("peru", profile or "sin dato", "sin dato", "1", "Otros", "sin dato", "sin dato") for profile in profiles.values()]
+    chosen = [set(c) for size in (1, 2, 3) for c in combinations(range(7), size)]
+    keys = [tuple(v if k in c else None for k, v in enumerate(company)) for c in chosen for company in values]
+    assert {r[:7]: r[7] for r in rows} == Counter(keys) and len(rows) == len(set(keys))
+    found = {r[:7]: r[7:] for r in rows}
+    low = (0.5 + 1.9208 / 2 - 1.96 * (0.25 / 2 + 3.8416 / 16) ** 0.5) / (1 + 3.8416 / 2)
+    assert found[None, "smb", None, None, None, None, None] == (2, 1, 0.5, pytest.approx(low), 2.0)
+    assert found[None, "sin dato", None, None, None, None, None] == (1, 0, 0.0, 0.0, 0.0)
+
+
+def test_months_with_a_plan_or_revenue_alone(spark):
+    plans = [{"id_plan": n, "id_product": 2, "plan_name": name, "internal_name": "x"} for n, name in enumerate(("Pro", "Plan GRATIS", "Demo"))]
+    held = [(1, 0, time(1, 31), time(3, 1)), (1, 0, time(2, 1), None), (2, 1, time(1, 1), None), (3, 0, time(4, 1), time(3, 1)), (3, 9, time(1, 1), None)]
+    subscriptions = [{"id": n, "idcompany": c, "idplan": plan, "datestart": a, "dateend": b} for n, (c, plan, a, b) in enumerate(held)]
+    facts = [{**paid(c, day(m, 5)), "date_month": day(m, 1)} for c, m in ((1, 3), (2, 1), (2, 2), (2, 4), (4, 6))]
+    found = {tuple(r) for r in revenue.plan_revenue_mismatch(spark, tables(spark, plans=plans, subscriptions=subscriptions, revenue_facts=facts * 2)).collect()}
+    assert found == {(1, "plan only", day(1, 1), day(2, 1), 2), (1, "plan only", day(4, 1), day(6, 1), 3), (2, "revenue only", day(1, 1), day(2, 1), 2),
+                     (2, "revenue only", day(4, 1), day(4, 1), 1), (4, "revenue only", day(6, 1), day(6, 1), 1)}

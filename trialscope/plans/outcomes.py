@@ -7,13 +7,16 @@ product, except the ones that had bought it before that demo began.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope import vocab
 from trialscope.functions import in_list, safe_ratio
-from trialscope.plans.attributes import acquisition_channel, contact_status, demo_window, last_sales_contact, pql_first_by_rule, registration_device
+from trialscope.plans.attributes import (
+    acquisition_channel, contact_status, demo_window, employee_band, last_sales_contact, pql_first_by_rule, registration_device, revenue_tier,
+)
 from trialscope.plans.base import demo_plans
 from trialscope.session import materialize
 from trialscope.sources.ingest import companies_current, event_ingest
@@ -170,3 +173,31 @@ def pql_event_lift(spark: SparkSession, source: "str | Tables", *, product_id: i
             .withColumn("users_rate", safe_ratio("users_paid", "users"))
             .withColumn("others_rate", safe_ratio("others_paid", "others"))
             .withColumn("lift", safe_ratio("users_rate", "others_rate")))
+
+
+def icp_search(spark: SparkSession, source: "str | Tables", *, product_id: int = vocab.ACCOUNTING_PRODUCT,
+               most: int = 3, missing: str = "sin dato") -> DataFrame:
+    """Paying conversion of demo companies for every combination of up to three of their attributes.
+
+    Attributes outside a combination are null; a company without a value has
+    ``missing``. ``rate_low`` is the lower end of the Wilson interval of 95 %, by which
+    small groups with a lucky rate fall behind.
+    """
+    t = as_tables(spark, source)
+    rows = demo_companies(spark, t, product_id=product_id).select("id_company", F.col("purchase_date").isNotNull().alias("paid"))
+    for block in (companies_current(spark, t).select("id_company", F.col("appversion").alias("country"), "profile", "sector"),
+                  employee_band(spark, t).select("id_company", "employee_band"), _channel_group(spark, t, product_id),
+                  registration_device(spark, t).select("id_company", "sign_up_device"), revenue_tier(spark, t).select("id_company", "revenue_tier")):
+        rows = rows.join(block, "id_company", "left")
+    names = ("country", "profile", "sector", "employee_band", "channel_group", "sign_up_device", "revenue_tier")
+    known = rows.select("paid", *(F.coalesce(name, F.lit("Otros" if name == "channel_group" else missing)).alias(name) for name in names))
+    # Companies that are alike in everything are added up before they are dealt to the combinations.
+    known = materialize(known.groupBy(*names).agg(F.count("*").alias("companies"), F.count_if("paid").alias("payers")))
+    total = known.agg(F.sum("payers") / F.sum("companies")).scalar()
+    sets = [[F.col(name) for name in chosen] for size in range(1, most + 1) for chosen in combinations(names, size)]
+    z = 1.96
+    n, rate = F.col("companies"), F.col("rate")
+    low = (rate + z * z / (2 * n) - z * F.sqrt(rate * (1 - rate) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+    return (known.groupingSets(sets, *map(F.col, names)).agg(F.sum("companies").alias("companies"), F.sum("payers").alias("payers"))
+            .withColumn("rate", safe_ratio("payers", "companies"))
+            .withColumn("rate_low", F.when(F.col("payers") == 0, 0.0).otherwise(low)).withColumn("lift", safe_ratio(rate, total)))

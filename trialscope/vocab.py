@@ -151,6 +151,9 @@ QA_EVENTS = ("ac-wizard-started", "ac-profile-completed", "ac-role-chosen", "ac-
              "ac-cash-in-logged", "ac-expense-receipt-added", "ac-report-opened",
              "ac-teammate-invited")
 
+# Words in the names of plans that cost nothing.
+UNPAID_PLAN_WORDS = ("demo", "trial", "gratis", "gratuito")
+
 # Far-future dates standing for "no end".
 OPEN_END = _dt.date(9999, 12, 31)
 NO_PURCHASE = _dt.date(2099, 12, 31)
