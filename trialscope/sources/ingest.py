@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from trialscope import vocab
 from trialscope.functions import parse_date_key
 from trialscope.operators.ranking import first_per_key
+from trialscope.session import materialize
 from trialscope.sources.tables import Tables, as_tables
 
 EVENT_KEY = ("id_company", "id_product", "event_name", "event_time")
@@ -83,7 +84,8 @@ def write_event_ingest(spark: SparkSession, source: "str | Tables", out_root: st
     """Write the clean event table (partitioned by event date) and the quarantine table."""
     t = as_tables(spark, source)
     raw = t.product_events
-    clean = clean_events_of(raw).withColumn("event_date", F.to_date("event_time"))
+    # Computed once: the range partitioning below reads its input twice, first to find where to cut.
+    clean = materialize(clean_events_of(raw).withColumn("event_date", F.to_date("event_time")))
     paths = {"clean": os.path.join(out_root, "events_clean"),
              "quarantine": os.path.join(out_root, "events_quarantine")}
     (_balanced_for_write(clean, "event_date", "id_company", "event_time")
