@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from trialscope.llm import embedding_duplicates as embedding_duplicates_module
 from trialscope.llm.embedding_duplicates import embedding_duplicates
 from trialscope.llm.neighbours import nearest_neighbours
 
@@ -21,7 +22,15 @@ def rows():
     return [(n, v.tolist(), int(n % 2)) for n, v in enumerate(x)] + odd
 
 
-def test_links_and_components_equal_a_comparison_of_all_pairs(spark, rows):
+def test_more_vectors_take_longer_hashes_with_the_same_chance_to_meet():
+    plans = [embedding_duplicates_module.hash_plan(64, n, 0.93) for n in (0, 200_000, 200_001, 10_000_000, 10_000_001)]
+    assert plans[0] == plans[1] == (8, 2) and plans[2] == plans[3] and [rotations for _, rotations in plans[1::2]] == [2, 3] and plans[4][1] == 4
+    assert plans[4][0] > plans[3][0] > 8 and embedding_duplicates_module.hash_plan(768, 0, 0.93)[0] > 8
+
+
+@pytest.mark.parametrize("few", [200_000, 20])
+def test_links_and_components_equal_a_comparison_of_all_pairs(spark, rows, few, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates_module, "FEW_VECTORS", few)
     x = np.array([v for _, v, _ in rows[:400]], float)
     unit = x / np.linalg.norm(x, axis=1)[:, None]
     near = (unit @ unit.T >= 0.93) & (np.arange(400)[:, None] % 2 == np.arange(400) % 2) & ~np.eye(400, dtype=bool)
