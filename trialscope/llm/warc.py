@@ -202,7 +202,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                 yield from pa.Table.from_pylist(pages, _PAGE).to_batches()
 
     names = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest").select("name")
-    return (names.coalesce(1).repartition(max(1, names.count()))  # from one task, so that each file gets its own
+    # Numbered, so that each file gets a task of its own.
+    numbered = names.withColumn("number", F.row_number().over(Window.orderBy("name")) - 1)
+    return (numbered.repartitionById(max(1, names.count()), "number")
             .mapInArrow(read, "page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long"))
 
 
