@@ -30,6 +30,7 @@ MISSED = 1e-5         # share of pairs at the cosine wanted that may share no bu
 FEW_VECTORS = 200_000  # vectors of one label up to which two hashes make a bucket; 50 times as many take one more
 BLOCK = 512
 PAIRS_AT_ONCE = 200_000
+ROUGH = 1e-3     # error allowed for in single precision
 
 
 def _turned(x: np.ndarray, seed: int) -> np.ndarray:
@@ -126,9 +127,11 @@ def _linked(table: pa.Table, keys: np.ndarray, cosine: float, probes: int) -> It
     codes = np.stack(table.column("codes").to_numpy()).astype(np.int64).reshape(len(vec), -1, probes)
     slot, code, crossing = keys[:, 2], keys[:, 3], keys[:, 4] != keys[:, 5]
     embeddings = table.column("embedding").combine_chunks()
-    offsets = embeddings.offsets.to_numpy()
-    values = embeddings.values.to_numpy(zero_copy_only=False)
+    values = embeddings.flatten().to_numpy(zero_copy_only=False)
+    starts = embeddings.offsets.to_numpy()[:-1] - embeddings.offsets[0].as_py()
     sizes = keys[:, 1]
+    lengths = np.sqrt(np.add.reduceat(values.astype(np.float64) ** 2, starts))
+    units = (values / np.repeat(lengths, sizes)).astype(np.float32)
     links, found = np.zeros(len(vec), np.int64), []
     shift = 1
     while len(first := np.flatnonzero(group[shift:] == group[:-shift])):
@@ -138,7 +141,11 @@ def _linked(table: pa.Table, keys: np.ndarray, cosine: float, probes: int) -> It
             i, j = (k[~crossing[i] | (block[i] != block[j])] for k in (i, j))
             for size in np.unique(sizes[i]):
                 a, b = (k[sizes[i] == size] for k in (i, j))
-                x, y = (values[offsets[k][:, None] + np.arange(size)].astype(np.float64) for k in (a, b))
+                # Most pairs are far apart, which single precision is enough to tell.
+                x, y = (units[starts[k][:, None] + np.arange(size)] for k in (a, b))
+                likely = np.einsum("ij,ij->i", x, y) >= cosine - ROUGH
+                a, b = a[likely], b[likely]
+                x, y = (values[starts[k][:, None] + np.arange(size)].astype(np.float64) for k in (a, b))
                 near = (np.einsum("ij,ij->i", x, y) / np.sqrt(np.einsum("ij,ij->i", x, x) * np.einsum("ij,ij->i", y, y))) >= cosine
                 a, b = a[near], b[near]
                 shared = (codes[a][:, :, :, None] == codes[b][:, :, None, :]).any(3)
